@@ -142,10 +142,8 @@ def eligible_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anchor_candidates(spark: SparkSession, root: str) -> DataFrame:
-    t = read_tables(spark, root)
-    p = rec.prepare(t, DEFAULT)
-    sims = sim.anchor_similarity(p.anchored, _prior_vectors(spark, root), DEFAULT.rank, DEFAULT.pair_block_rows)
-    return rk.anchor_candidates(p.anchored, sims, p.eligible)
+    p = rec.prepare(read_tables(spark, root), DEFAULT)
+    return _candidates(p, _prior_vectors(spark, root))
 
 
 def apply_exclusions(spark: SparkSession, root: str) -> DataFrame:
@@ -170,3 +168,79 @@ def recommend_distinct_items_published(spark: SparkSession, root: str) -> DataFr
 
 def recommend_qualified_first_published(spark: SparkSession, root: str) -> DataFrame:
     return rec.recommend_with_published_factors(read_tables(spark, root), DEFAULT, policy=anc.QUALIFIED_FIRST)
+
+
+# -- unseen-pair scoring ------------------------------------------------------------
+
+def score_unseen(spark: SparkSession, root: str) -> DataFrame:
+    from cohortrec.operators.scoring import rated_with_vectors
+    from cohortrec.operators.scoring import score_unseen as score
+    ratings = _ratings(spark, root)
+    users = rated_with_vectors(ratings, _t(spark, root, "prior_user_factors"), "user_id", DEFAULT.rank)
+    items = rated_with_vectors(ratings, _t(spark, root, "prior_item_factors"), "item_id", DEFAULT.rank)
+    return score(ratings, users, items, DEFAULT.rank, DEFAULT.pair_block_rows)
+
+
+def unseen_top_n_per_user(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    from cohortrec.operators.scoring import top_unseen
+    return top_unseen(score_unseen(spark, root), n)
+
+
+# -- reports ----------------------------------------------------------------------
+
+def usage_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    from cohortrec.operators.reports import usage_quality_report as report
+    return report(_t(spark, root, "usage_log"), _t(spark, root, "item_groups"))
+
+
+def catalog_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    from cohortrec.operators.reports import catalog_integrity_report as report
+    return report(_t(spark, root, "item_groups"), _t(spark, root, "group_catalog"),
+                  _t(spark, root, "grade_rules"), _t(spark, root, "usage_log"))
+
+
+def degenerate_factor_report(spark: SparkSession, root: str) -> DataFrame:
+    from cohortrec.operators.reports import degenerate_factor_report as report
+    return report(_t(spark, root, "prior_item_factors"), _t(spark, root, "prior_user_factors"), DEFAULT.rank)
+
+
+def segment_workload_profile(spark: SparkSession, root: str) -> DataFrame:
+    from cohortrec.plans.run_reports import segment_workload_profile as report
+    return report(read_tables(spark, root), DEFAULT)
+
+
+def _published_run(spark: SparkSession, root: str):
+    t = read_tables(spark, root)
+    p = rec.prepare(t, DEFAULT)
+    vectors = _prior_vectors(spark, root)
+    return t, p, vectors, rec.recommend(p, vectors, t.exclusions, DEFAULT)
+
+
+def _candidates(p: rec.Prepared, vectors: DataFrame) -> DataFrame:
+    sims = sim.anchor_similarity(p.anchored, vectors, DEFAULT.rank, DEFAULT.pair_block_rows)
+    return rk.anchor_candidates(p.anchored, sims, p.eligible)
+
+
+def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
+    from cohortrec.plans.run_reports import recommendation_coverage as report
+    _, p, _, recs = _published_run(spark, root)
+    return report(p, recs, DEFAULT.k)
+
+
+def users_without_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    from cohortrec.plans.run_reports import users_without_recommendations as report
+    t, p, vectors, recs = _published_run(spark, root)
+    return report(p, vectors, _candidates(p, vectors), recs, t.exclusions)
+
+
+def exclusion_impact(spark: SparkSession, root: str) -> DataFrame:
+    from cohortrec.plans.run_reports import exclusion_impact as report
+    t = read_tables(spark, root)
+    p = rec.prepare(t, DEFAULT)
+    return report(_candidates(p, _prior_vectors(spark, root)), t.exclusions)
+
+
+def already_used_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    from cohortrec.plans.run_reports import already_used_recommendations as report
+    _, p, _, recs = _published_run(spark, root)
+    return report(p, recs)

@@ -188,3 +188,45 @@ RECOMMEND_DISTINCT_ITEMS_PUBLISHED_SQL = with_steps(
 
 __all__ = ["LATEST", "QUALIFIED_FIRST", "Prepared", "prepare", "candidate_pool", "bounded_top_k", "recommend",
            "recommend_with_published_factors"]
+
+_CANDIDATE_COLS = "segment_id, user_id, anchor_item_id, item_id, similarity, grade_label, group_id"
+
+CANDIDATE_STEPS = {
+    **RECOMMEND_STEPS,
+    "ranked_candidates": f"""
+        SELECT {_CANDIDATE_COLS},
+               row_number() OVER (PARTITION BY segment_id, user_id ORDER BY {_RANK_ORDER})::INTEGER AS candidate_rank
+        FROM candidates""",
+    "kept_candidates": """
+        SELECT * FROM ranked_candidates c
+        WHERE NOT EXISTS (SELECT 1 FROM exclusions x WHERE x.user_id = c.user_id AND x.group_id = c.group_id)""",
+    "recs": _ranked("survivors", _RANK_ORDER),
+}
+
+ELIGIBLE_ITEMS_SQL = RECOMMEND_STEPS["eligible"]
+ANCHOR_CANDIDATES_SQL = with_steps(CANDIDATE_STEPS, "SELECT * FROM ranked_candidates")
+APPLY_EXCLUSIONS_SQL = with_steps(CANDIDATE_STEPS, "SELECT * FROM kept_candidates")
+TOP_K_RECOMMENDATIONS_SQL = RECOMMEND_WITH_PUBLISHED_FACTORS_SQL
+TOP_K_DISTINCT_ITEMS_SQL = RECOMMEND_DISTINCT_ITEMS_PUBLISHED_SQL
+
+ANCHOR_SIMILAR_ITEMS_SQL = with_steps(
+    {
+        "ingested": INGEST_SQL,
+        "members": "SELECT DISTINCT segment_id, user_id FROM user_segments WHERE segment_id IS NOT NULL",
+        "interactions": "SELECT m.segment_id, i.* FROM ingested i JOIN members m USING (user_id)",
+        "anchors": _anchor_step(_LATEST_ORDER),
+        "vectors": VECTORS_STEP,
+        "pairs": f"""
+            SELECT * FROM (
+              SELECT a.segment_id, a.user_id, a.item_id AS anchor_item_id, b.item_id,
+                     ({_dot_sql('va.v', 'b.v')}) / va.nrm / b.nrm AS similarity
+              FROM anchors a
+              JOIN vectors va ON va.segment_id = a.segment_id AND va.item_id = a.item_id
+              JOIN vectors b ON b.segment_id = a.segment_id AND b.item_id <> a.item_id) t
+            WHERE similarity > 0""",
+    },
+    """
+SELECT segment_id, user_id, anchor_item_id, item_id, similarity, rank::INTEGER AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY segment_id, user_id ORDER BY similarity DESC, item_id ASC) AS rank
+  FROM pairs) t
+WHERE rank <= 150""")
