@@ -244,3 +244,72 @@ def already_used_recommendations(spark: SparkSession, root: str) -> DataFrame:
     from cohortrec.plans.run_reports import already_used_recommendations as report
     _, p, _, recs = _published_run(spark, root)
     return report(p, recs)
+
+
+# -- fitted factor models ------------------------------------------------------------
+
+def _selected_ratings(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root, with_factors=False)
+    p = rec.prepare(t, DEFAULT)
+    return rt.build_ratings(p.interactions, t.item_groups, t.group_catalog, DEFAULT.rating_bounds)
+
+
+def segment_model_training(spark: SparkSession, root: str) -> DataFrame:
+    from cohortrec.operators.factorization import fit_factors
+    return fit_factors(_selected_ratings(spark, root), DEFAULT)
+
+
+def unseen_item_predictions(spark: SparkSession, root: str) -> DataFrame:
+    from cohortrec.operators.factorization import factor_table, fit_factors
+    from cohortrec.operators.scoring import rated_with_vectors
+    from cohortrec.operators.scoring import score_unseen as score
+    ratings = _selected_ratings(spark, root)
+    factors = fit_factors(ratings, DEFAULT)
+    users = rated_with_vectors(ratings, factor_table(factors, "user", "user_id"), "user_id", DEFAULT.rank)
+    items = rated_with_vectors(ratings, factor_table(factors, "item", "item_id"), "item_id", DEFAULT.rank)
+    return score(ratings, users, items, DEFAULT.rank, DEFAULT.pair_block_rows)
+
+
+def als_holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    from cohortrec.operators.factorization import holdout_evaluation
+    return holdout_evaluation(_selected_ratings(spark, root), DEFAULT)
+
+
+# -- published runs --------------------------------------------------------------------
+
+def _today() -> "dt.date":
+    import datetime as dt
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
+def daily_recommendation_run(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """The whole daily job with fitted models, published under the session's shared folder."""
+    from cohortrec.plans.publish import publish_run
+    from cohortrec.session import scratch_path
+    from cohortrec.sources.schemas import RECOMMENDATION_COLUMNS
+    base = scratch_path(spark, "daily-run")
+    published = publish_run(spark, read_tables(spark, root, with_factors=False), f"{base}/published",
+                            f"{base}/audit", run_date or _today(), DEFAULT, fitted=True,
+                            quarantine_root=f"{base}/quarantine")
+    return published.select(*RECOMMENDATION_COLUMNS)
+
+
+def write_recommendation_files(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Publish the published-vector lists as TSV folders and read them back."""
+    from cohortrec.session import scratch_path
+    from cohortrec.sinks.files import read_recommendations, write_recommendations
+    out = scratch_path(spark, "published")
+    run_date = run_date or _today()
+    write_recommendations(recommend_with_published_factors(spark, root), out, run_date, DEFAULT.output_partitions)
+    return read_recommendations(spark, out, run_date)
+
+
+def run_audit_log(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Audit records of one published-vector run."""
+    from cohortrec.plans.publish import publish_run
+    from cohortrec.session import scratch_path
+    from cohortrec.sinks.audit import read_audit
+    base = scratch_path(spark, "audited-run")
+    run_date = run_date or _today()
+    publish_run(spark, read_tables(spark, root), f"{base}/published", f"{base}/audit", run_date, DEFAULT)
+    return read_audit(spark, f"{base}/audit", run_date)
