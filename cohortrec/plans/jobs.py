@@ -313,3 +313,14 @@ def run_audit_log(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     run_date = run_date or _today()
     publish_run(spark, read_tables(spark, root), f"{base}/published", f"{base}/audit", run_date, DEFAULT)
     return read_audit(spark, f"{base}/audit", run_date)
+
+
+# -- approximate variants --------------------------------------------------------------
+
+def approx_item_neighbours(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    return sim.approx_item_neighbours(_prior_vectors(spark, root), n, DEFAULT.rank,
+                                      block_rows=DEFAULT.pair_block_rows)
+
+
+def approx_recommend_published_factors(spark: SparkSession, root: str) -> DataFrame:
+    return rec.recommend_with_published_factors(read_tables(spark, root), DEFAULT, approximate=True)

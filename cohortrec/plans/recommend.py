@@ -32,7 +32,8 @@ from cohortrec.config import DEFAULT, RecommendConfig
 from cohortrec.operators.anchors import LATEST, QUALIFIED_FIRST, _anchor_step, recent_anchor
 from cohortrec.operators.ranking import RESULT_COLUMNS, eligible_items, exclusion_pairs, member_anchors
 from cohortrec.operators.segments import KEPT_TEXT_STEP, SIZES_STEP, member_labels, select_segments
-from cohortrec.operators.similarity import VECTORS_STEP, _dot_sql, anchor_similarity, item_vectors
+from cohortrec.operators.similarity import (VECTORS_STEP, _dot_sql, anchor_similarity, approx_anchor_similarity,
+                                           item_vectors)
 from cohortrec.sources.tables import Tables
 from cohortrec.sources.usage import INGEST_SQL, type_usage
 from cohortrec.sql import with_steps
@@ -63,14 +64,18 @@ def prepare(t: Tables, config: RecommendConfig = DEFAULT, policy: str = LATEST,
 
 
 def candidate_pool(anchored: DataFrame, vectors: DataFrame, eligible: DataFrame,
-                   config: RecommendConfig = DEFAULT) -> DataFrame:
+                   config: RecommendConfig = DEFAULT, approximate: bool = False) -> DataFrame:
     """Ranked candidates per distinct (segment, anchor, label) key.
 
     Columns: key, item_id, group_id, similarity, pos (1.. per key in
     similarity desc, item asc, group asc order).
     """
     eligible_vectors = vectors.join(eligible.select("item_id").distinct(), "item_id", "left_semi")
-    sims = anchor_similarity(anchored, vectors, config.rank, config.pair_block_rows, targets=eligible_vectors)
+    if approximate:
+        sims = approx_anchor_similarity(anchored, vectors, eligible_vectors, config.rank,
+                                        block_rows=config.pair_block_rows)
+    else:
+        sims = anchor_similarity(anchored, vectors, config.rank, config.pair_block_rows, targets=eligible_vectors)
     keys = anchored.select(*KEY).distinct()
     pool = keys.join(sims, ["segment_id", "anchor_item_id"]).join(eligible, ["item_id", "grade_label"])
     w = Window.partitionBy(*KEY).orderBy(F.desc("similarity"), F.asc("item_id"), F.asc("group_id"))
@@ -115,18 +120,22 @@ def bounded_top_k(anchored: DataFrame, pool: DataFrame, exclusions: DataFrame, k
 
 
 def recommend(prepared: Prepared, vectors: DataFrame, exclusions: DataFrame,
-              config: RecommendConfig = DEFAULT, distinct_items: bool = False) -> DataFrame:
-    """Final lists for ``prepared`` members from usable item ``vectors``."""
-    pool = candidate_pool(prepared.anchored, vectors, prepared.eligible, config)
+              config: RecommendConfig = DEFAULT, distinct_items: bool = False, approximate: bool = False) -> DataFrame:
+    """Final lists for ``prepared`` members from usable item ``vectors``.
+
+    ``approximate`` searches similar items with LSH instead of comparing each
+    anchor with every item; similarities stay exact, some items may be missed.
+    """
+    pool = candidate_pool(prepared.anchored, vectors, prepared.eligible, config, approximate)
     return bounded_top_k(prepared.anchored, pool, exclusions, config.k, distinct_items)
 
 
 def recommend_with_published_factors(t: Tables, config: RecommendConfig = DEFAULT, policy: str = LATEST,
-                                     distinct_items: bool = False) -> DataFrame:
+                                     distinct_items: bool = False, approximate: bool = False) -> DataFrame:
     """The daily job on the previously published item vectors."""
     prepared = prepare(t, config, policy)
     vectors = item_vectors(t.prior_item_factors, config.rank)
-    return recommend(prepared, vectors, t.exclusions, config, distinct_items)
+    return recommend(prepared, vectors, t.exclusions, config, distinct_items, approximate)
 
 
 # ---------------------------------------------------------------------------
