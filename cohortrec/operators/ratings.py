@@ -48,7 +48,12 @@ def build_ratings(interactions: DataFrame, item_groups: DataFrame, group_catalog
     An item with no catalogued group has one NULL category; a NULL category
     never matches an affinity row and so always rates 1.
     """
-    ui = used_items(interactions)
+    return ratings_from_used_items(used_items(interactions), item_groups, group_catalog, bounds)
+
+
+def ratings_from_used_items(ui: DataFrame, item_groups: DataFrame, group_catalog: DataFrame,
+                            bounds: tuple[int, ...] = (2, 3, 5, 7)) -> DataFrame:
+    """:func:`build_ratings` from distinct (segment_id, user_id, item_id) rows."""
     igc = item_group_categories(item_groups, group_catalog)
     item_cats = igc.select("item_id", "category_id").distinct()
     affinity = ui.join(igc, "item_id").groupBy("segment_id", "user_id", "category_id").agg(
