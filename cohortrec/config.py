@@ -26,7 +26,7 @@ class RecommendConfig:
     als_blocks: int = 10
     # Pair generation: items per block when a segment's item set is tiled
     # so that no task ever holds more than a block x block tile of pairs.
-    pair_block_rows: int = 1024
+    pair_block_rows: int = 256
     # Output.
     output_partitions: int = 8
     extra: dict = field(default_factory=dict, compare=False)

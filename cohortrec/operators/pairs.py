@@ -7,7 +7,8 @@ by a hash of its id, and every (left block, right block) tile becomes its own
 join key: left rows are copied once per right block and right rows once per
 left block.  A tile holds at most about ``block_rows`` x ``block_rows``
 pairs whatever the size of the group, and the block counts adapt per group
-from a small per-key count table.
+from a small per-key count table.  Both sides are hash-partitioned on the
+tile key, so the tiles of one group run in parallel tasks.
 """
 
 from __future__ import annotations
@@ -39,4 +40,7 @@ def tiled_pairs(left: DataFrame, right: DataFrame, keys: list[str], left_id: str
           .withColumn("_rb", F.pmod(F.xxhash64(right_id), F.col("_rbs")).cast("int"))
           .withColumn("_lb", F.explode(F.sequence(F.lit(0), F.col("_lbs") - 1)))
           .drop("_lbs", "_rbs"))
-    return lt.join(rt, [*keys, "_lb", "_rb"]).drop("_lb", "_rb")
+    # Partition both sides by tile so tiles spread over tasks whichever join
+    # strategy runs; a sort-merge join reuses this partitioning as is.
+    tile = [*keys, "_lb", "_rb"]
+    return lt.repartition(*tile).join(rt.repartition(*tile), tile).drop("_lb", "_rb")

@@ -27,7 +27,7 @@ def _cosine(dim: int) -> F.Column:
     return dot("a", "b", dim) / F.col("na") / F.col("nb")
 
 
-def item_similarity(vectors: DataFrame, dim: int = 10, block_rows: int = 1024) -> DataFrame:
+def item_similarity(vectors: DataFrame, dim: int = 10, block_rows: int = 256) -> DataFrame:
     """Every ordered pair of different items of a segment with positive cosine."""
     left = vectors.select("segment_id", "item_id", F.col("v").alias("a"), F.col("norm").alias("na"))
     right = vectors.select("segment_id", F.col("item_id").alias("other_item_id"),
@@ -39,7 +39,7 @@ def item_similarity(vectors: DataFrame, dim: int = 10, block_rows: int = 1024) -
 
 
 def anchor_similarity(anchor_items: DataFrame, vectors: DataFrame, dim: int = 10,
-                      block_rows: int = 1024, targets: DataFrame | None = None) -> DataFrame:
+                      block_rows: int = 256, targets: DataFrame | None = None) -> DataFrame:
     """Positive cosine from each distinct (segment_id, anchor_item_id) to the other items.
 
     Only the pairs that have an anchor on one side are formed, so the work is
@@ -70,7 +70,7 @@ def top_neighbours(similarity: DataFrame, n: int = 20) -> DataFrame:
 
 
 def anchor_similar_items(anchors: DataFrame, vectors: DataFrame, k: int = 150, dim: int = 10,
-                         block_rows: int = 1024) -> DataFrame:
+                         block_rows: int = 256) -> DataFrame:
     """The ``k`` items most similar to each member's anchor, no other rules.
 
     The top ``k`` is taken once per distinct (segment, anchor) and only then
@@ -121,7 +121,7 @@ WHERE rank <= 20""")
 
 
 def approx_item_neighbours(vectors: DataFrame, n: int = 20, dim: int = 10, tables: int = 12,
-                           bucket_rows: int = 64, block_rows: int = 1024, seed: int = 7) -> DataFrame:
+                           bucket_rows: int = 64, block_rows: int = 256, seed: int = 7) -> DataFrame:
     """Top ``n`` neighbours per item among LSH candidates, with exact cosines."""
     from cohortrec.operators.approx import candidate_pairs, lsh_buckets
     buckets = lsh_buckets(vectors, tables, bucket_rows, dim, seed)
@@ -137,7 +137,7 @@ def approx_item_neighbours(vectors: DataFrame, n: int = 20, dim: int = 10, table
 
 
 def approx_anchor_similarity(anchor_items: DataFrame, vectors: DataFrame, targets: DataFrame, dim: int = 10,
-                             tables: int = 12, bucket_rows: int = 256, block_rows: int = 1024,
+                             tables: int = 12, bucket_rows: int = 256, block_rows: int = 256,
                              seed: int = 7) -> DataFrame:
     """Like :func:`anchor_similarity`, but only for LSH candidate pairs.
 
