@@ -14,7 +14,9 @@ CANDIDATE_COLUMNS = ["segment_id", "user_id", "anchor_item_id", "item_id", "simi
                      "group_id", "candidate_rank"]
 RESULT_COLUMNS = ["segment_id", "user_id", "anchor_item_id", "item_id", "similarity", "grade_label", "rank"]
 
-RANK_ORDER = [F.desc("similarity"), F.asc("item_id"), F.asc("group_id")]
+def rank_order() -> list[F.Column]:
+    """Similarity descending, then item and group ascending."""
+    return [F.desc("similarity"), F.asc("item_id"), F.asc("group_id")]
 
 
 def eligible_items(item_groups: DataFrame, group_catalog: DataFrame, grade_rules: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def anchor_candidates(anchored: DataFrame, anchor_sims: DataFrame, eligible: Dat
     """
     rows = (anchored.join(anchor_sims, ["segment_id", "anchor_item_id"])
             .join(eligible, ["item_id", "grade_label"]))
-    w = Window.partitionBy("segment_id", "user_id").orderBy(*RANK_ORDER)
+    w = Window.partitionBy("segment_id", "user_id").orderBy(*rank_order())
     return rows.withColumn("candidate_rank", F.row_number().over(w)).select(*CANDIDATE_COLUMNS)
 
 
@@ -64,7 +66,7 @@ def top_k(candidates: DataFrame, k: int = 150, distinct_items: bool = False) ->
     every output column, so which one survives does not matter.
     """
     rows = candidates
-    order = RANK_ORDER
+    order = rank_order()
     if distinct_items:
         rows = rows.dropDuplicates(["segment_id", "user_id", "item_id"])
         order = [F.desc("similarity"), F.asc("item_id")]

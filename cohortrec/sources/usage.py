@@ -33,11 +33,14 @@ def type_usage(usage: DataFrame) -> DataFrame:
 def ingest_usage(usage: DataFrame) -> DataFrame:
     """One row per distinct ``log_id`` with both ids and a typed score.
 
-    Copies of a ``log_id`` are identical, so any copy serves; the dedup is a
-    hash aggregate on ``log_id`` with map-side combine, so a burst of
-    redeliveries collapses before the shuffle.
+    Copies of a ``log_id`` are identical whole rows, so a whole-row
+    ``distinct`` equals a dedup on ``log_id``; it plans as a hash aggregate
+    with map-side combine (a dedup keeping ``first`` of text columns would
+    need a sort-based aggregate), and the score is parsed after the dedup.
     """
-    return type_usage(usage).dropDuplicates(["log_id"])
+    attributable = usage.where(has_ids()).select(*INGESTED_COLUMNS).distinct()
+    return attributable.select("log_id", "user_id", "item_id", "period",
+                               parse_score("score").alias("score"), "logged_at")
 
 
 def quarantine_usage(usage: DataFrame) -> DataFrame:
