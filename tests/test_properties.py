@@ -101,5 +101,5 @@ def test_select_segments_keeps_text_ids(spark):
                                "user_id bigint, segment_id string")
     # '0950' and '950' are different segments; '950' sorts after '2000' as text.
     assert dict(seg.segment_sizes(us).collect()) == {"0950": 1, "950": 2, "1999": 3}
-    assert {r.segment_id for r in seg.select_segments(us).collect()} == {"0950", "950"} - {"950"}
+    assert {r.segment_id for r in seg.select_segments(us).collect()} == {"0950"}
     assert {r.segment_id for r in seg.select_segments(us, compare="number").collect()} == {"0950", "950"}
