@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,8 +33,9 @@ from cohortrec.config import DEFAULT, RecommendConfig
 from cohortrec.operators.anchors import LATEST, QUALIFIED_FIRST, _anchor_step, recent_anchor
 from cohortrec.operators.ranking import RESULT_COLUMNS, eligible_items, exclusion_pairs, member_anchors
 from cohortrec.operators.segments import KEPT_TEXT_STEP, SIZES_STEP, member_labels, select_segments
-from cohortrec.operators.similarity import (VECTORS_STEP, _dot_sql, anchor_similarity, approx_anchor_similarity,
-                                           item_vectors)
+from cohortrec.functions.vectors import dot
+from cohortrec.operators.pairs import tiled_pairs
+from cohortrec.operators.similarity import VECTORS_STEP, _dot_sql, approx_anchor_similarity, item_vectors
 from cohortrec.sources.tables import Tables
 from cohortrec.sources.usage import INGEST_SQL, type_usage
 from cohortrec.sql import with_steps
@@ -68,16 +70,29 @@ def candidate_pool(anchored: DataFrame, vectors: DataFrame, eligible: DataFrame,
     """Ranked candidates per distinct (segment, anchor, label) key.
 
     Columns: key, item_id, group_id, similarity, pos (1.. per key in
-    similarity desc, item asc, group asc order).
+    similarity desc, item asc, group asc order).  Tiles pair each key with
+    the eligible (item, group) rows of its own label in its segment, so the
+    tile output is already the candidate set: no shuffle of raw pairs to
+    attach labels or groups afterwards.
     """
-    eligible_vectors = vectors.join(eligible.select("item_id").distinct(), "item_id", "left_semi")
+    keys = anchored.select(*KEY).distinct().join(
+        vectors.select("segment_id", F.col("item_id").alias("anchor_item_id"), F.col("v").alias("a"),
+                       F.col("norm").alias("na")), ["segment_id", "anchor_item_id"])
+    targets = eligible.join(vectors.select("segment_id", "item_id", F.col("v").alias("b"),
+                                           F.col("norm").alias("nb")), "item_id")
     if approximate:
-        sims = approx_anchor_similarity(anchored, vectors, eligible_vectors, config.rank,
+        eligible_vectors = vectors.join(eligible.select("item_id").distinct(), "item_id", "left_semi")
+        near = approx_anchor_similarity(anchored, vectors, eligible_vectors, config.rank,
                                         block_rows=config.pair_block_rows)
+        pairs = (keys.join(near.select("segment_id", "anchor_item_id", "item_id"), ["segment_id", "anchor_item_id"])
+                 .join(targets, ["segment_id", "item_id", "grade_label"]))
     else:
-        sims = anchor_similarity(anchored, vectors, config.rank, config.pair_block_rows, targets=eligible_vectors)
-    keys = anchored.select(*KEY).distinct()
-    pool = keys.join(sims, ["segment_id", "anchor_item_id"]).join(eligible, ["item_id", "grade_label"])
+        pairs = tiled_pairs(keys, targets, ["segment_id", "grade_label"], "anchor_item_id", "item_id",
+                            config.pair_block_rows)
+    sim = dot("a", "b", config.rank) / F.col("na") / F.col("nb")
+    pool = (pairs.where(F.col("anchor_item_id") != F.col("item_id"))
+            .select(*KEY, "item_id", "group_id", sim.alias("similarity"))
+            .where(F.col("similarity") > 0))
     w = Window.partitionBy(*KEY).orderBy(F.desc("similarity"), F.asc("item_id"), F.asc("group_id"))
     return pool.withColumn("pos", F.row_number().over(w))
 
@@ -125,9 +140,16 @@ def recommend(prepared: Prepared, vectors: DataFrame, exclusions: DataFrame,
 
     ``approximate`` searches similar items with LSH instead of comparing each
     anchor with every item; similarities stay exact, some items may be missed.
+
+    The anchored members (one row each) and the ranked candidate pool are
+    each read several times below, so both are persisted (memory, spilling
+    to disk) instead of being recomputed from the usage log; their content
+    is deterministic, so blocks lost with an executor recompute identically.
     """
-    pool = candidate_pool(prepared.anchored, vectors, prepared.eligible, config, approximate)
-    return bounded_top_k(prepared.anchored, pool, exclusions, config.k, distinct_items)
+    anchored = prepared.anchored.persist(StorageLevel.MEMORY_AND_DISK)
+    pool = candidate_pool(anchored, vectors, prepared.eligible, config, approximate).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    return bounded_top_k(anchored, pool, exclusions, config.k, distinct_items)
 
 
 def recommend_with_published_factors(t: Tables, config: RecommendConfig = DEFAULT, policy: str = LATEST,

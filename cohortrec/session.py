@@ -27,11 +27,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the reliable checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used where recomputation after a lost executor must reproduce exactly the
-    same rows (for example ids drawn from partition positions).
+    Used where a result is read several times, or where recomputation after a
+    lost executor must reproduce exactly the same rows (for example ids drawn
+    from partition positions).  Unlike ``DataFrame.checkpoint`` the data is
+    computed once, and later plans start from a columnar scan of it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
