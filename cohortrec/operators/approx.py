@@ -28,8 +28,8 @@ def hyperplanes(tables: int, bits: int, dim: int, seed: int) -> list[list[list[f
     return [[[rng.gauss(0.0, 1.0) for _ in range(dim)] for _ in range(bits)] for _ in range(tables)]
 
 
-def signature_rows(vectors: DataFrame, segment_size: F.Column, tables: int = 12, bucket_rows: int = 64,
-                   dim: int = 10, seed: int = 7, max_bits: int = 16) -> DataFrame:
+def signature_rows(vectors: DataFrame, segment_size: F.Column, tables: int = 8, bucket_rows: int = 64,
+                   dim: int = 10, seed: int = 7, max_bits: int = 8) -> DataFrame:
     """(segment_id, item_id, tbl, bucket): one row per item and table.
 
     ``segment_size`` is the number of items the buckets are sized for; a
@@ -54,7 +54,7 @@ def signature_rows(vectors: DataFrame, segment_size: F.Column, tables: int = 12,
     return rows.select("segment_id", "item_id", "tbl", bucket.alias("bucket"))
 
 
-def lsh_buckets(vectors: DataFrame, tables: int = 12, bucket_rows: int = 64, dim: int = 10,
+def lsh_buckets(vectors: DataFrame, tables: int = 8, bucket_rows: int = 64, dim: int = 10,
                 seed: int = 7) -> DataFrame:
     """Buckets of usable ``vectors`` (segment_id, item_id, v), sized by each segment's item count."""
     n = vectors.groupBy("segment_id").agg(F.count(F.lit(1)).alias("_n"))

@@ -120,24 +120,33 @@ SELECT segment_id, item_id, rank::INTEGER AS rank, other_item_id, similarity FRO
 WHERE rank <= 20""")
 
 
-def approx_item_neighbours(vectors: DataFrame, n: int = 20, dim: int = 10, tables: int = 12,
+def approx_item_neighbours(vectors: DataFrame, n: int = 20, dim: int = 10, tables: int = 8,
                            bucket_rows: int = 64, block_rows: int = 256, seed: int = 7) -> DataFrame:
-    """Top ``n`` neighbours per item among LSH candidates, with exact cosines."""
-    from cohortrec.operators.approx import candidate_pairs, lsh_buckets
+    """Top ``n`` neighbours per item among LSH candidates, with exact cosines.
+
+    Cosines are computed inside each bucket tile, and each item keeps only
+    its best ``n`` per hash table before the tables are merged: the union of
+    per-table top lists holds the top ``n`` of all candidates, so raw
+    candidate pairs are never shuffled.
+    """
+    from cohortrec.operators.approx import lsh_buckets
     buckets = lsh_buckets(vectors, tables, bucket_rows, dim, seed)
-    cands = candidate_pairs(buckets, buckets.withColumnRenamed("item_id", "other_item_id"),
-                            "item_id", "other_item_id", block_rows)
-    a = vectors.select("segment_id", "item_id", F.col("v").alias("a"), F.col("norm").alias("na"))
-    b = vectors.select("segment_id", F.col("item_id").alias("other_item_id"), F.col("v").alias("b"),
-                       F.col("norm").alias("nb"))
-    sims = (cands.join(a, ["segment_id", "item_id"]).join(b, ["segment_id", "other_item_id"])
-            .select("segment_id", "item_id", "other_item_id", _cosine(dim).alias("similarity"))
+    left = buckets.join(vectors.select("segment_id", "item_id", F.col("v").alias("a"), F.col("norm").alias("na")),
+                        ["segment_id", "item_id"])
+    right = buckets.join(vectors.select("segment_id", "item_id", F.col("v").alias("b"), F.col("norm").alias("nb")),
+                         ["segment_id", "item_id"]).withColumnRenamed("item_id", "other_item_id")
+    pairs = tiled_pairs(left, right, ["segment_id", "tbl", "bucket"], "item_id", "other_item_id", block_rows)
+    sims = (pairs.where(F.col("item_id") != F.col("other_item_id"))
+            .select("segment_id", "tbl", "item_id", "other_item_id", _cosine(dim).alias("similarity"))
             .where(F.col("similarity") > 0))
-    return top_neighbours(sims, n)
+    w = Window.partitionBy("segment_id", "item_id", "tbl").orderBy(F.desc("similarity"), F.asc("other_item_id"))
+    per_table = sims.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
+    merged = per_table.select("segment_id", "item_id", "other_item_id", "similarity").distinct()
+    return top_neighbours(merged, n)
 
 
 def approx_anchor_similarity(anchor_items: DataFrame, vectors: DataFrame, targets: DataFrame, dim: int = 10,
-                             tables: int = 12, bucket_rows: int = 256, block_rows: int = 256,
+                             tables: int = 8, bucket_rows: int = 256, block_rows: int = 256,
                              seed: int = 7) -> DataFrame:
     """Like :func:`anchor_similarity`, but only for LSH candidate pairs.
 
