@@ -67,10 +67,9 @@ def prepare(t: Tables, config: RecommendConfig = DEFAULT, policy: str = LATEST,
 
 def candidate_pool(anchored: DataFrame, vectors: DataFrame, eligible: DataFrame,
                    config: RecommendConfig = DEFAULT, approximate: bool = False) -> DataFrame:
-    """Ranked candidates per distinct (segment, anchor, label) key.
+    """Candidates per distinct (segment, anchor, label) key.
 
-    Columns: key, item_id, group_id, similarity, pos (1.. per key in
-    similarity desc, item asc, group asc order).  Tiles pair each key with
+    Columns: key, item_id, group_id, similarity.  Tiles pair each key with
     the eligible (item, group) rows of its own label in its segment, so the
     tile output is already the candidate set: no shuffle of raw pairs to
     attach labels or groups afterwards.
@@ -90,11 +89,15 @@ def candidate_pool(anchored: DataFrame, vectors: DataFrame, eligible: DataFrame,
         pairs = tiled_pairs(keys, targets, ["segment_id", "grade_label"], "anchor_item_id", "item_id",
                             config.pair_block_rows)
     sim = dot("a", "b", config.rank) / F.col("na") / F.col("nb")
-    pool = (pairs.where(F.col("anchor_item_id") != F.col("item_id"))
+    return (pairs.where(F.col("anchor_item_id") != F.col("item_id"))
             .select(*KEY, "item_id", "group_id", sim.alias("similarity"))
             .where(F.col("similarity") > 0))
-    w = Window.partitionBy(*KEY).orderBy(F.desc("similarity"), F.asc("item_id"), F.asc("group_id"))
-    return pool.withColumn("pos", F.row_number().over(w))
+
+
+def _positions(units: DataFrame, order: list, limit: int) -> DataFrame:
+    """``pos`` 1..limit per key; a literal limit plans as a partial window-group limit."""
+    w = Window.partitionBy(*KEY).orderBy(*order)
+    return units.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= limit)
 
 
 def _prefix_blocks(anchored: DataFrame, removed: DataFrame, k: int) -> DataFrame:
@@ -107,19 +110,26 @@ def _prefix_blocks(anchored: DataFrame, removed: DataFrame, k: int) -> DataFrame
 
 def bounded_top_k(anchored: DataFrame, pool: DataFrame, exclusions: DataFrame, k: int = 150,
                   distinct_items: bool = False) -> DataFrame:
-    """Per member: the first ``k`` non-excluded rows of their key's pool, ranked 1..n."""
+    """Per member: the first ``k`` non-excluded rows of their key's pool, ranked 1..n.
+
+    ``E`` (the member's removed candidate rows, or removed items with
+    ``distinct_items``) is counted first by joining the member's exclusions
+    with the pool on group.  No member needs more than ``k + max(E)``
+    positions of a key's list, so lists are ranked only that far, which
+    bounds the rows any one key keeps however many items are eligible.
+    """
     excl = exclusion_pairs(exclusions).distinct()
     asked = anchored.join(excl, "user_id")  # (segment, user, anchor, label, group)
     if not distinct_items:
         units = pool
-        hits = asked.join(pool.select(*KEY, "group_id", "pos"), [*KEY, "group_id"])
+        order = [F.desc("similarity"), F.asc("item_id"), F.asc("group_id")]
+        hits = asked.join(pool.select(*KEY, "group_id"), [*KEY, "group_id"])
         removed = hits.groupBy("segment_id", "user_id").agg(F.count(F.lit(1)).alias("n_removed"))
         drop_keys, dropped = ["user_id", "group_id"], excl
     else:
         units = (pool.groupBy(*KEY, "item_id")
                  .agg(F.max("similarity").alias("similarity"), F.count_distinct("group_id").alias("n_groups")))
-        w = Window.partitionBy(*KEY).orderBy(F.desc("similarity"), F.asc("item_id"))
-        units = units.withColumn("pos", F.row_number().over(w))
+        order = [F.desc("similarity"), F.asc("item_id")]
         groups = pool.select(*KEY, "item_id", "group_id").distinct()
         item_hits = (asked.join(groups, [*KEY, "group_id"])
                      .groupBy(*KEY, "user_id", "item_id").agg(F.count_distinct("group_id").alias("n_hit")))
@@ -127,8 +137,10 @@ def bounded_top_k(anchored: DataFrame, pool: DataFrame, exclusions: DataFrame, k
                    .where(F.col("n_hit") == F.col("n_groups")).select("segment_id", "user_id", "item_id"))
         removed = dropped.groupBy("segment_id", "user_id").agg(F.count(F.lit(1)).alias("n_removed"))
         drop_keys = ["segment_id", "user_id", "item_id"]
+    removed = removed.persist(StorageLevel.MEMORY_AND_DISK)
+    most_removed = removed.agg(F.max("n_removed")).first()[0] or 0
     need = _prefix_blocks(anchored, removed, k)
-    blocks = units.withColumn("blk", F.floor((F.col("pos") - 1) / k).cast("int"))
+    blocks = _positions(units, order, k + most_removed).withColumn("blk", F.floor((F.col("pos") - 1) / k).cast("int"))
     rows = need.join(blocks, [*KEY, "blk"]).join(dropped, drop_keys, "left_anti")
     w = Window.partitionBy("segment_id", "user_id").orderBy("pos")
     return rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(*RESULT_COLUMNS)
