@@ -37,8 +37,21 @@ def _ratings(spark: SparkSession, root: str) -> DataFrame:
 
 # -- ingest -----------------------------------------------------------------
 
-def snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return ingest_usage(_t(spark, root, "usage_log"))
+def snapshot_ingest(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Ingest the day's usage feed: quarantine rows missing an id, log the row counts.
+
+    The quarantine goes to ``quarantine_path`` or a fresh folder under the
+    session's checkpoint folder.
+    """
+    import logging
+
+    from cohortrec.session import scratch_path
+    from cohortrec.sources.usage import ingest_snapshot
+    path = quarantine_path or scratch_path(spark, "quarantine")
+    ingested, report = ingest_snapshot(_t(spark, root, "usage_log"), path)
+    logging.getLogger(__name__).info("usage ingest: %d rows read, %d kept, %d quarantined to %s",
+                                     report.rows_read, report.rows_kept, report.rows_quarantined, path)
+    return ingested
 
 
 def quarantine_invalid_usage(spark: SparkSession, root: str) -> DataFrame:

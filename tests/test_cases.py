@@ -161,3 +161,21 @@ def test_membership_conflicts(spark):
                                "user_id bigint, segment_id string")
     got = [(r.user_id, r.segment_count, list(r.segments)) for r in seg.segment_membership_conflicts(us).collect()]
     assert got == [(1, 2, ["a", "b"])]
+
+
+def test_ingest_report_and_quarantine_file(spark, tmp_path):
+    from cohortrec.sources.usage import ingest_snapshot
+    raw = usage_rows(spark, [(1, 10, 100, "202401", "5"), (1, 10, 100, "202401", "5"), (2, None, 100, None, "x"),
+                             (3, 11, None, "202402", None)])
+    ingested, report = ingest_snapshot(raw, str(tmp_path / "q"))
+    assert (report.rows_read, report.rows_kept, report.rows_quarantined) == (4, 1, 2)
+    assert ingested.count() == 1
+    assert sorted(r.reason for r in spark.read.parquet(str(tmp_path / "q")).collect()) == [
+        "missing_item_id", "missing_user_id"]
+
+
+def test_missing_required_column_fails(spark, tmp_path):
+    from cohortrec.sources.tables import MissingColumnsError, read_table
+    spark.createDataFrame([(1, 2)], "log_id bigint, user_id bigint").write.parquet(str(tmp_path / "usage_log.parquet"))
+    with pytest.raises(MissingColumnsError):
+        read_table(spark, str(tmp_path), "usage_log")
