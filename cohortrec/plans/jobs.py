@@ -30,8 +30,19 @@ def _interactions(spark: SparkSession, root: str) -> DataFrame:
     return seg.segment_interactions(ingest_usage(usage), seg.memberships(_t(spark, root, "user_segments")))
 
 
+def _member_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Typed usage of segment members, redelivered copies included.
+
+    Ratings (distinct pairs) and anchors (a maximum) do not change with
+    repeated rows, so they skip the dedup shuffle and read only the columns
+    they use.
+    """
+    from cohortrec.sources.usage import type_usage
+    return type_usage(_t(spark, root, "usage_log")).join(seg.memberships(_t(spark, root, "user_segments")), "user_id")
+
+
 def _ratings(spark: SparkSession, root: str) -> DataFrame:
-    return rt.build_ratings(_interactions(spark, root), _t(spark, root, "item_groups"),
+    return rt.build_ratings(_member_usage(spark, root), _t(spark, root, "item_groups"),
                             _t(spark, root, "group_catalog"), DEFAULT.rating_bounds)
 
 
@@ -96,7 +107,7 @@ def segment_membership_conflicts(spark: SparkSession, root: str) -> DataFrame:
 # -- ratings and anchors ---------------------------------------------------------
 
 def category_affinity(spark: SparkSession, root: str) -> DataFrame:
-    return rt.category_affinity(_interactions(spark, root), _t(spark, root, "item_groups"),
+    return rt.category_affinity(_member_usage(spark, root), _t(spark, root, "item_groups"),
                                 _t(spark, root, "group_catalog"))
 
 
@@ -113,15 +124,15 @@ def repeated_rating_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_anchor(spark: SparkSession, root: str) -> DataFrame:
-    return anc.recent_anchor(_interactions(spark, root), DEFAULT.qualify_threshold, anc.LATEST)
+    return anc.recent_anchor(_member_usage(spark, root), DEFAULT.qualify_threshold, anc.LATEST)
 
 
 def recent_anchor_qualified_first(spark: SparkSession, root: str) -> DataFrame:
-    return anc.recent_anchor(_interactions(spark, root), DEFAULT.qualify_threshold, anc.QUALIFIED_FIRST)
+    return anc.recent_anchor(_member_usage(spark, root), DEFAULT.qualify_threshold, anc.QUALIFIED_FIRST)
 
 
 def anchor_policy_differences(spark: SparkSession, root: str) -> DataFrame:
-    inter = _interactions(spark, root)
+    inter = _member_usage(spark, root)
     return anc.anchor_policy_differences(
         anc.recent_anchor(inter, DEFAULT.qualify_threshold, anc.LATEST),
         anc.recent_anchor(inter, DEFAULT.qualify_threshold, anc.QUALIFIED_FIRST))
@@ -142,7 +153,7 @@ def item_neighbours_top_n(spark: SparkSession, root: str, n: int = 20) -> DataFr
 
 
 def anchor_similar_items(spark: SparkSession, root: str) -> DataFrame:
-    anchors = anc.recent_anchor(_interactions(spark, root), DEFAULT.qualify_threshold, anc.LATEST)
+    anchors = anc.recent_anchor(_member_usage(spark, root), DEFAULT.qualify_threshold, anc.LATEST)
     return sim.anchor_similar_items(anchors, _prior_vectors(spark, root), DEFAULT.k, DEFAULT.rank,
                                     DEFAULT.pair_block_rows)
 
