@@ -241,8 +241,7 @@ def _published_run(spark: SparkSession, root: str):
 
 
 def _candidates(p: rec.Prepared, vectors: DataFrame) -> DataFrame:
-    sims = sim.anchor_similarity(p.anchored, vectors, DEFAULT.rank, DEFAULT.pair_block_rows)
-    return rk.anchor_candidates(p.anchored, sims, p.eligible)
+    return rec.member_candidates(p.anchored, rec.candidate_pool(p.anchored, vectors, p.eligible, DEFAULT))
 
 
 def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 
 from cohortrec.config import DEFAULT, RecommendConfig
 from cohortrec.operators.anchors import LATEST, QUALIFIED_FIRST, _anchor_step, recent_anchor
-from cohortrec.operators.ranking import RESULT_COLUMNS, eligible_items, exclusion_pairs, member_anchors
+from cohortrec.operators.ranking import (CANDIDATE_COLUMNS, RESULT_COLUMNS, eligible_items, exclusion_pairs,
+                                        member_anchors)
 from cohortrec.operators.segments import KEPT_TEXT_STEP, SIZES_STEP, member_labels, select_segments
 from cohortrec.functions.vectors import dot
 from cohortrec.operators.pairs import tiled_pairs
@@ -94,6 +95,18 @@ def candidate_pool(anchored: DataFrame, vectors: DataFrame, eligible: DataFrame,
             .where(F.col("similarity") > 0))
 
 
+def member_candidates(anchored: DataFrame, pool: DataFrame) -> DataFrame:
+    """Every member's full candidate list, numbered by similarity, item and group.
+
+    The pool is built once per (segment, anchor, label) key and only then
+    fanned out to the members sharing the key.
+    """
+    rows = anchored.join(pool, KEY)
+    w = Window.partitionBy("segment_id", "user_id").orderBy(
+        F.desc("similarity"), F.asc("item_id"), F.asc("group_id"))
+    return rows.withColumn("candidate_rank", F.row_number().over(w)).select(*CANDIDATE_COLUMNS)
+
+
 def _positions(units: DataFrame, order: list, limit: int) -> DataFrame:
     """``pos`` 1..limit per key; a literal limit plans as a partial window-group limit."""
     w = Window.partitionBy(*KEY).orderBy(*order)
