@@ -143,28 +143,3 @@ def approx_item_neighbours(vectors: DataFrame, n: int = 20, dim: int = 10, table
     per_table = sims.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
     merged = per_table.select("segment_id", "item_id", "other_item_id", "similarity").distinct()
     return top_neighbours(merged, n)
-
-
-def approx_anchor_similarity(anchor_items: DataFrame, vectors: DataFrame, targets: DataFrame, dim: int = 10,
-                             tables: int = 8, bucket_rows: int = 256, block_rows: int = 256,
-                             seed: int = 7) -> DataFrame:
-    """Like :func:`anchor_similarity`, but only for LSH candidate pairs.
-
-    Anchors are hashed with the bit count of their segment's target set, so
-    an anchor and a target share buckets under the same hyperplanes.
-    """
-    from cohortrec.operators.approx import candidate_pairs, lsh_buckets, signature_rows
-    buckets = lsh_buckets(targets, tables, bucket_rows, dim, seed)
-    sizes = targets.groupBy("segment_id").agg(F.count(F.lit(1)).alias("_t"))
-    anchor_vecs = vectors.join(
-        anchor_items.select("segment_id", F.col("anchor_item_id").alias("item_id")).distinct(),
-        ["segment_id", "item_id"]).join(sizes, "segment_id")
-    abuckets = signature_rows(anchor_vecs, F.col("_t"), tables, bucket_rows, dim, seed)
-    cands = candidate_pairs(abuckets.withColumnRenamed("item_id", "anchor_item_id"), buckets,
-                            "anchor_item_id", "item_id", block_rows)
-    a = vectors.select("segment_id", F.col("item_id").alias("anchor_item_id"), F.col("v").alias("a"),
-                       F.col("norm").alias("na"))
-    b = targets.select("segment_id", "item_id", F.col("v").alias("b"), F.col("norm").alias("nb"))
-    return (cands.join(a, ["segment_id", "anchor_item_id"]).join(b, ["segment_id", "item_id"])
-            .select("segment_id", "anchor_item_id", "item_id", _cosine(dim).alias("similarity"))
-            .where(F.col("similarity") > 0))

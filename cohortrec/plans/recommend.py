@@ -36,7 +36,7 @@ from cohortrec.operators.ranking import (CANDIDATE_COLUMNS, RESULT_COLUMNS, elig
 from cohortrec.operators.segments import KEPT_TEXT_STEP, SIZES_STEP, member_labels, select_segments
 from cohortrec.functions.vectors import dot
 from cohortrec.operators.pairs import tiled_pairs
-from cohortrec.operators.similarity import VECTORS_STEP, _dot_sql, approx_anchor_similarity, item_vectors
+from cohortrec.operators.similarity import VECTORS_STEP, _dot_sql, item_vectors
 from cohortrec.sources.tables import Tables
 from cohortrec.sources.usage import INGEST_SQL, type_usage
 from cohortrec.sql import with_steps
@@ -81,20 +81,48 @@ def candidate_pool(anchored: DataFrame, vectors: DataFrame, eligible: DataFrame,
     targets = eligible.join(vectors.select("segment_id", "item_id", F.col("v").alias("b"),
                                            F.col("norm").alias("nb")), "item_id")
     if approximate:
-        eligible_vectors = vectors.join(eligible.select("item_id").distinct(), "item_id", "left_semi")
-        near = approx_anchor_similarity(anchored, vectors, eligible_vectors, config.rank,
-                                        block_rows=config.pair_block_rows)
-        pairs = (keys.join(near.select("segment_id", "anchor_item_id", "item_id"), ["segment_id", "anchor_item_id"])
-                 .join(targets, ["segment_id", "item_id", "grade_label"]))
-    else:
-        pairs = tiled_pairs(keys, targets, ["segment_id", "grade_label"], "anchor_item_id", "item_id",
-                            config.pair_block_rows)
+        return _approx_pool(keys, targets, config)
+    pairs = tiled_pairs(keys, targets, ["segment_id", "grade_label"], "anchor_item_id", "item_id",
+                        config.pair_block_rows)
     sim = dot("a", "b", config.rank) / F.col("na") / F.col("nb")
     return (pairs.where(F.col("anchor_item_id") != F.col("item_id"))
             .select(*KEY, "item_id", "group_id", sim.alias("similarity"))
             .where(F.col("similarity") > 0))
 
 
+def _approx_pool(keys: DataFrame, targets: DataFrame, config: RecommendConfig) -> DataFrame:
+    """The candidate pool restricted to pairs sharing an LSH bucket in some hash table.
+
+    Keys and targets are hashed with the same hyperplanes, sized by the number
+    of distinct target items per segment, and (table, bucket) joins the tile
+    key, so cosines are computed in place.  A pair found in several tables is
+    kept once; repeated eligibility rows are counted before pairing and
+    restored afterwards, so they still take one slot each.
+    """
+    from cohortrec.operators.approx import signature_rows
+    tables, bucket_rows = 8, 256
+    sizes = targets.select("segment_id", "item_id").distinct().groupBy("segment_id").agg(
+        F.count(F.lit(1)).alias("_t"))
+    counted = targets.groupBy("segment_id", "grade_label", "item_id", "group_id", "b", "nb").agg(
+        F.count(F.lit(1)).alias("_copies"))
+    item_sig = signature_rows(counted.select("segment_id", "item_id", F.col("b").alias("v")).distinct()
+                              .join(sizes, "segment_id"), F.col("_t"), tables, bucket_rows, config.rank)
+    anchor_sig = signature_rows(keys.select("segment_id", F.col("anchor_item_id").alias("item_id"),
+                                            F.col("a").alias("v")).distinct().join(sizes, "segment_id"),
+                                F.col("_t"), tables, bucket_rows, config.rank)
+    left = keys.join(anchor_sig.withColumnRenamed("item_id", "anchor_item_id"), ["segment_id", "anchor_item_id"])
+    right = counted.join(item_sig, ["segment_id", "item_id"])
+    pairs = tiled_pairs(left, right, ["segment_id", "grade_label", "tbl", "bucket"], "anchor_item_id", "item_id",
+                        config.pair_block_rows)
+    sim = dot("a", "b", config.rank) / F.col("na") / F.col("nb")
+    found = (pairs.where(F.col("anchor_item_id") != F.col("item_id"))
+             .select(*KEY, "item_id", "group_id", "_copies", sim.alias("similarity"))
+             .where(F.col("similarity") > 0)
+             .dropDuplicates([*KEY, "item_id", "group_id"]))
+    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
+        *KEY, "item_id", "group_id", "similarity")
+
+
 def member_candidates(anchored: DataFrame, pool: DataFrame) -> DataFrame:
     """Every member's full candidate list, numbered by similarity, item and group.
 
