@@ -14,13 +14,11 @@ a seeded generator on the driver (tables x bits x dim numbers).
 
 from __future__ import annotations
 
-import math
 import random
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortrec.operators.pairs import tiled_pairs
 
 
 def hyperplanes(tables: int, bits: int, dim: int, seed: int) -> list[list[list[float]]]:
@@ -59,15 +57,3 @@ def lsh_buckets(vectors: DataFrame, tables: int = 8, bucket_rows: int = 64, dim:
     """Buckets of usable ``vectors`` (segment_id, item_id, v), sized by each segment's item count."""
     n = vectors.groupBy("segment_id").agg(F.count(F.lit(1)).alias("_n"))
     return signature_rows(vectors.join(n, "segment_id"), F.col("_n"), tables, bucket_rows, dim, seed)
-
-
-def candidate_pairs(left: DataFrame, right: DataFrame, left_id: str, right_id: str, block_rows: int) -> DataFrame:
-    """Distinct (segment_id, left_id, right_id) sharing a bucket in some table."""
-    pairs = tiled_pairs(left, right, ["segment_id", "tbl", "bucket"], left_id, right_id, block_rows)
-    return pairs.select("segment_id", left_id, right_id).where(F.col(left_id) != F.col(right_id)).distinct()
-
-
-def suggested_tables(recall: float, angle: float, bits: int) -> int:
-    """Tables needed so a pair at ``angle`` radians collides with probability ``recall``."""
-    p = (1.0 - angle / math.pi) ** bits
-    return max(1, math.ceil(math.log(1.0 - recall) / math.log(1.0 - p))) if p < 1 else 1
