@@ -27,8 +27,9 @@ class RecommendConfig:
     # Pair generation: items per block when a segment's item set is tiled
     # so that no task ever holds more than a block x block tile of pairs.
     pair_block_rows: int = 256
-    # Output.
-    output_partitions: int = 8
+    # Published files: at least this many per segment, and about this many rows per file.
+    min_files_per_segment: int = 1
+    rows_per_file: int = 1_000_000
     extra: dict = field(default_factory=dict, compare=False)
 
     def label_map(self) -> dict[str, int]:

@@ -323,7 +323,8 @@ def write_recommendation_files(spark: SparkSession, root: str, run_date=None) ->
     from cohortrec.sinks.files import read_recommendations, write_recommendations
     out = scratch_path(spark, "published")
     run_date = run_date or _today()
-    write_recommendations(recommend_with_published_factors(spark, root), out, run_date, DEFAULT.output_partitions)
+    write_recommendations(recommend_with_published_factors(spark, root), out, run_date,
+                          DEFAULT.min_files_per_segment, DEFAULT.rows_per_file)
     return read_recommendations(spark, out, run_date)
 
 
