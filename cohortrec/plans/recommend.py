@@ -178,7 +178,6 @@ def bounded_top_k(anchored: DataFrame, pool: DataFrame, exclusions: DataFrame, k
                    .where(F.col("n_hit") == F.col("n_groups")).select("segment_id", "user_id", "item_id"))
         removed = dropped.groupBy("segment_id", "user_id").agg(F.count(F.lit(1)).alias("n_removed"))
         drop_keys = ["segment_id", "user_id", "item_id"]
-    removed = removed.persist(StorageLevel.MEMORY_AND_DISK)
     most_removed = removed.agg(F.max("n_removed")).first()[0] or 0
     need = _prefix_blocks(anchored, removed, k)
     blocks = _positions(units, order, k + most_removed).withColumn("blk", F.floor((F.col("pos") - 1) / k).cast("int"))
@@ -188,7 +187,8 @@ def bounded_top_k(anchored: DataFrame, pool: DataFrame, exclusions: DataFrame, k
 
 
 def recommend(prepared: Prepared, vectors: DataFrame, exclusions: DataFrame,
-              config: RecommendConfig = DEFAULT, distinct_items: bool = False, approximate: bool = False) -> DataFrame:
+              config: RecommendConfig = DEFAULT, distinct_items: bool = False, approximate: bool = False,
+              persist: bool = True) -> DataFrame:
     """Final lists for ``prepared`` members from usable item ``vectors``.
 
     ``approximate`` searches similar items with LSH instead of comparing each
@@ -198,10 +198,15 @@ def recommend(prepared: Prepared, vectors: DataFrame, exclusions: DataFrame,
     each read several times below, so both are persisted (memory, spilling
     to disk) instead of being recomputed from the usage log; their content
     is deterministic, so blocks lost with an executor recompute identically.
+    Callers that run this per micro-batch pass ``persist=False``: their
+    inputs are small and nothing would release the cached blocks.
     """
-    anchored = prepared.anchored.persist(StorageLevel.MEMORY_AND_DISK)
-    pool = candidate_pool(anchored, vectors, prepared.eligible, config, approximate).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    anchored = prepared.anchored
+    if persist:
+        anchored = anchored.persist(StorageLevel.MEMORY_AND_DISK)
+    pool = candidate_pool(anchored, vectors, prepared.eligible, config, approximate)
+    if persist:
+        pool = pool.persist(StorageLevel.MEMORY_AND_DISK)
     return bounded_top_k(anchored, pool, exclusions, config.k, distinct_items)
 
 
