@@ -1,6 +1,7 @@
 """Properties of the scale-oriented plans against brute-force versions."""
 
 import random
+from dataclasses import fields, replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ def test_recommendation_lists_are_well_formed(spark):
 def test_result_ignores_input_partitioning(spark):
     t = read_tables(spark, tables_dir("sf0.001"))
     a = rec.recommend_with_published_factors(t)
-    shuffled = t.__class__(**{f: getattr(t, f).repartition(5) for f in t.__dataclass_fields__})
+    shuffled = replace(t, **{f.name: getattr(t, f.name).repartition(5) for f in fields(t)})
     b = rec.recommend_with_published_factors(shuffled)
     assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
 
