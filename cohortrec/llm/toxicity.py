@@ -81,7 +81,7 @@ def _slot(text: Column) -> Column:
 
 
 def letter_odds(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> np.ndarray:
-    """Log-odds (toxic over ordinary) of letter sequences, by slot; NaN where neither model has its own counts.
+    """Log-odds (toxic over ordinary) of letter sequences, by slot; NaN where a sequence adds nothing.
 
     The whole corpus gives the shared counts; ``labels`` (at most
     ``LABELLED_ROWS`` rows) give those of the two models.
@@ -104,14 +104,17 @@ def letter_odds(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
         kept = F.greatest(F.col(c) - OWN_DISCOUNT, F.lit(0.0)) / F.col(f"{c}_total")
         return F.coalesce(kept, F.lit(0.0)) + share(c) * F.col("shared")
 
+    before = F.log(share("toxic") / share("ordinary"))
     seen = own.join(_shared_probabilities(grams), "gram").join(totals, "before").select(
         _slot(F.col("gram")).alias("slot"), F.log(probability("toxic") / probability("ordinary")).alias("odds"),
-        (F.col("toxic") + F.col("ordinary")).alias("weight"))
-    unseen = totals.select(_slot(F.col("before")).alias("slot"), F.log(share("toxic") / share("ordinary")).alias("odds"),
+        before.alias("default"), (F.col("toxic") + F.col("ordinary")).alias("weight"))
+    unseen = totals.select(_slot(F.col("before")).alias("slot"), before.alias("odds"), F.lit(0.0).alias("default"),
                            (F.coalesce("toxic_total", F.lit(0)) + F.coalesce("ordinary_total", F.lit(0))).alias("weight"))
-    rows = seen.union(unseen).groupBy("slot").agg(F.max_by("odds", "weight").cast("float").alias("odds")).toPandas()
+    # A sequence is left out where it says no more than the letters before it, and those where they say nothing.
+    told = seen.union(unseen).where(F.abs(F.col("odds") - F.col("default")) >= 0.01)
+    rows = told.groupBy("slot").agg(F.max_by("odds", "weight").cast("float").alias("odds")).toArrow()
     table = np.full(SLOTS, np.nan, np.float32)
-    table[rows["slot"]] = rows["odds"]
+    table[rows["slot"].to_numpy()] = rows["odds"].to_numpy()
     return table
 
 
@@ -197,12 +200,12 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
             yield pd.Series([features(t) for t in texts])
 
     rows = (docs.select(key, text).join(F.broadcast(labels.where(curve)), key)
-            .select(described(F.col(text)).alias("features"), F.col(label).alias("label")).toPandas())
-    if rows.empty:
+            .select(described(F.col(text)).alias("features"), F.col(label).alias("label")).toArrow())
+    if not rows.num_rows:
         return ToxicityModel(table, np.array([0.0] * 5 + [-30.0]))
-    x = np.stack(rows["features"])
+    x = np.array(rows["features"].to_pylist())
     middle, spread = x.mean(0), x.std(0) + 1e-9
-    weights = _logistic(np.c_[(x - middle) / spread, np.ones(len(x))], rows["label"].to_numpy(float))
+    weights = _logistic(np.c_[(x - middle) / spread, np.ones(len(x))], rows["label"].to_numpy().astype(float))
     slopes = weights[:-1] / spread
     return ToxicityModel(table, np.append(slopes, weights[-1] - slopes @ middle))
 
