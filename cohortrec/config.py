@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,7 @@ class RecommendConfig:
     max_iter: int = 5
     reg_param: float = 0.01
     seed: int = 42
+    # Blocks of users and of items in the fit: set it to about the cluster's cores.
     als_blocks: int = 10
     # Pair generation: items per block when a segment's item set is tiled
     # so that no task ever holds more than a block x block tile of pairs.
@@ -30,7 +31,8 @@ class RecommendConfig:
     # Published files: at least this many per segment, and about this many rows per file.
     min_files_per_segment: int = 1
     rows_per_file: int = 1_000_000
-    extra: dict = field(default_factory=dict, compare=False)
+    # Segments written and recorded together; a stopped run repeats at most this many.
+    segments_per_write: int = 4
 
     def label_map(self) -> dict[str, int]:
         return dict(self.grade_labels)

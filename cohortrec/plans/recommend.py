@@ -12,8 +12,8 @@ Scale notes.  The expensive parts are bounded explicitly:
   segment), never for all item pairs.
 * Candidate lists are ranked once per distinct (segment, anchor, label) key,
   not once per member.  A member needs only the first ``k + E`` positions
-  of their key's list, where ``E`` counts the member's candidate rows that
-  exclusions remove; the list is cut into blocks of ``k`` positions and each
+  of their key's list, where ``E`` bounds the candidate rows that their
+  exclusions can remove; the list is cut into blocks of ``k`` positions and each
   member joins just the blocks covering that prefix.  The first ``k``
   survivors always lie inside it, so the result is exact while the work per
   member stays proportional to ``k`` plus their own exclusions.
@@ -25,7 +25,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +36,7 @@ from cohortrec.operators.segments import KEPT_TEXT_STEP, SIZES_STEP, member_labe
 from cohortrec.functions.vectors import dot
 from cohortrec.operators.pairs import tiled_pairs
 from cohortrec.operators.similarity import VECTORS_STEP, _dot_sql, item_vectors
+from cohortrec.session import cut_lineage
 from cohortrec.sources.tables import Tables
 from cohortrec.sources.usage import INGEST_SQL, type_usage
 from cohortrec.sql import with_steps
@@ -141,73 +141,67 @@ def _positions(units: DataFrame, order: list, limit: int) -> DataFrame:
     return units.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= limit)
 
 
-def _prefix_blocks(anchored: DataFrame, removed: DataFrame, k: int) -> DataFrame:
-    """Each member with the blocks of ``k`` positions covering ``k + removed``."""
-    n = F.coalesce(F.col("n_removed"), F.lit(0))
-    return (anchored.join(removed, ["segment_id", "user_id"], "left")
+def _prefix_blocks(anchored: DataFrame, removable: DataFrame, k: int) -> DataFrame:
+    """Each member with the blocks of ``k`` positions covering ``k`` and all that may be removed."""
+    n = F.coalesce(F.col("n_removable"), F.lit(0))
+    return (anchored.join(removable, ["segment_id", "user_id"], "left")
             .withColumn("blk", F.explode(F.sequence(F.lit(0), F.floor((F.lit(k - 1) + n) / k).cast("int"))))
-            .drop("n_removed"))
+            .drop("n_removable"))
 
 
-def bounded_top_k(anchored: DataFrame, pool: DataFrame, exclusions: DataFrame, k: int = 150,
-                  distinct_items: bool = False) -> DataFrame:
+def bounded_top_k(anchored: DataFrame, pool: DataFrame, exclusions: DataFrame, eligible: DataFrame, k: int = 150,
+                  distinct_items: bool = False, members_per_copy: int = 10_000) -> DataFrame:
     """Per member: the first ``k`` non-excluded rows of their key's pool, ranked 1..n.
 
-    ``E`` (the member's removed candidate rows, or removed items with
-    ``distinct_items``) is counted first by joining the member's exclusions
-    with the pool on group.  No member needs more than ``k + max(E)``
-    positions of a key's list, so lists are ranked only that far, which
-    bounds the rows any one key keeps however many items are eligible.
+    A member's exclusions remove at most as many rows as ``eligible`` holds for
+    the excluded groups and the member's label.  That bounds how far into the
+    key's list the member can need to look, and the largest bound how far any
+    list is ranked, without forming the pool first.  The lists of keys shared by
+    many members are copied, one copy per ``members_per_copy``, so that no
+    anchor's members meet in one task.
     """
     excl = exclusion_pairs(exclusions).distinct()
-    asked = anchored.join(excl, "user_id")  # (segment, user, anchor, label, group)
-    if not distinct_items:
-        units = pool
-        order = [F.desc("similarity"), F.asc("item_id"), F.asc("group_id")]
-        hits = asked.join(pool.select(*KEY, "group_id"), [*KEY, "group_id"])
-        removed = hits.groupBy("segment_id", "user_id").agg(F.count(F.lit(1)).alias("n_removed"))
-        drop_keys, dropped = ["user_id", "group_id"], excl
+    rows_of = eligible.groupBy("grade_label", "group_id").agg(F.count(F.lit(1)).alias("n"))
+    removable = (anchored.join(excl, "user_id").join(rows_of, ["grade_label", "group_id"])
+                 .groupBy("segment_id", "user_id").agg(F.sum("n").alias("n_removable")))
+    furthest = k + (removable.agg(F.max("n_removable")).first()[0] or 0)
+    copies = anchored.groupBy(*KEY).agg(F.ceil(F.count(F.lit(1)) / members_per_copy).alias("copies"))
+    copy = F.pmod(F.xxhash64("user_id"), F.col("copies")).alias("copy")
+    need = _prefix_blocks(anchored.join(copies, KEY).select(*anchored.columns, copy), removable, k)
+    order = [F.desc("similarity"), F.asc("item_id")]
+    if distinct_items:
+        units = pool.groupBy(*KEY, "item_id").agg(F.max("similarity").alias("similarity"),
+                                                  F.collect_set("group_id").alias("groups"))
     else:
-        units = (pool.groupBy(*KEY, "item_id")
-                 .agg(F.max("similarity").alias("similarity"), F.count_distinct("group_id").alias("n_groups")))
-        order = [F.desc("similarity"), F.asc("item_id")]
-        groups = pool.select(*KEY, "item_id", "group_id").distinct()
-        item_hits = (asked.join(groups, [*KEY, "group_id"])
-                     .groupBy(*KEY, "user_id", "item_id").agg(F.count_distinct("group_id").alias("n_hit")))
-        dropped = (item_hits.join(units.select(*KEY, "item_id", "n_groups"), [*KEY, "item_id"])
-                   .where(F.col("n_hit") == F.col("n_groups")).select("segment_id", "user_id", "item_id"))
-        removed = dropped.groupBy("segment_id", "user_id").agg(F.count(F.lit(1)).alias("n_removed"))
-        drop_keys = ["segment_id", "user_id", "item_id"]
-    most_removed = removed.agg(F.max("n_removed")).first()[0] or 0
-    need = _prefix_blocks(anchored, removed, k)
-    blocks = _positions(units, order, k + most_removed).withColumn("blk", F.floor((F.col("pos") - 1) / k).cast("int"))
-    rows = need.join(blocks, [*KEY, "blk"]).join(dropped, drop_keys, "left_anti")
+        units, order = pool, [*order, F.asc("group_id")]
+    blocks = (_positions(units, order, furthest).withColumn("blk", F.floor((F.col("pos") - 1) / k).cast("int"))
+              .join(copies, KEY).withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1))).drop("copies"))
+    rows = need.join(blocks, [*KEY, "blk", "copy"])
+    if distinct_items:
+        # An item goes only when all its groups are excluded.
+        excluded = excl.groupBy("user_id").agg(F.collect_set("group_id").alias("excluded"))
+        left = F.size(F.array_except("groups", F.coalesce("excluded", F.array().cast("array<bigint>"))))
+        rows = rows.join(excluded, "user_id", "left").where(left > 0)
+    else:
+        rows = rows.join(excl, ["user_id", "group_id"], "left_anti")
     w = Window.partitionBy("segment_id", "user_id").orderBy("pos")
     return rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(*RESULT_COLUMNS)
 
 
 def recommend(prepared: Prepared, vectors: DataFrame, exclusions: DataFrame,
-              config: RecommendConfig = DEFAULT, distinct_items: bool = False, approximate: bool = False,
-              persist: bool = True) -> DataFrame:
+              config: RecommendConfig = DEFAULT, distinct_items: bool = False, approximate: bool = False) -> DataFrame:
     """Final lists for ``prepared`` members from usable item ``vectors``.
 
     ``approximate`` searches similar items with LSH instead of comparing each
     anchor with every item; similarities stay exact, some items may be missed.
 
-    The anchored members (one row each) and the ranked candidate pool are
-    each read several times below, so both are persisted (memory, spilling
-    to disk) instead of being recomputed from the usage log; their content
-    is deterministic, so blocks lost with an executor recompute identically.
-    Callers that run this per micro-batch pass ``persist=False``: their
-    inputs are small and nothing would release the cached blocks.
+    The anchored members (one row each) are written to the shared folder, as
+    several steps read them.  Nothing is cached, so a later call in the same
+    session always answers from the tables as they are then.
     """
-    anchored = prepared.anchored
-    if persist:
-        anchored = anchored.persist(StorageLevel.MEMORY_AND_DISK)
+    anchored = cut_lineage(prepared.anchored, "anchored")
     pool = candidate_pool(anchored, vectors, prepared.eligible, config, approximate)
-    if persist:
-        pool = pool.persist(StorageLevel.MEMORY_AND_DISK)
-    return bounded_top_k(anchored, pool, exclusions, config.k, distinct_items)
+    return bounded_top_k(anchored, pool, exclusions, prepared.eligible, config.k, distinct_items)
 
 
 def recommend_with_published_factors(t: Tables, config: RecommendConfig = DEFAULT, policy: str = LATEST,

@@ -1,5 +1,6 @@
 """Compare a Spark DataFrame with DuckDB running reference SQL over the same Parquet tables."""
 
+import datetime as dt
 import math
 
 import duckdb
@@ -20,6 +21,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _cell(v, digits=None):
     if v is None or v is pd.NA or v is pd.NaT:
         return "None"
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return str(v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v)
     if isinstance(v, float):

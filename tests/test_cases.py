@@ -121,7 +121,7 @@ def test_candidates_exclusions_and_ranks(spark, exclusions, k, distinct, expecte
     full = rk.top_k(rk.apply_exclusions(rk.anchor_candidates(anchored, sims, eligible), excl), k, distinct)
     config = RecommendConfig(k=k, rank=2)
     pool = rec.candidate_pool(anchored, vectors, eligible, config)
-    bounded = rec.bounded_top_k(anchored, pool, excl, k, distinct)
+    bounded = rec.bounded_top_k(anchored, pool, excl, pool, k, distinct, members_per_copy=1)
     for df in (full, bounded):
         got = df.orderBy("rank").collect()
         assert [r.item_id for r in got] == expected
