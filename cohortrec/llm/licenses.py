@@ -71,8 +71,9 @@ def scan_notices(files: DataFrame, notices: dict[str, str] = NOTICES, least: flo
                 .join(F.broadcast(notice_lengths), "license"))
     likeness = F.least(F.col("product") / (F.col("length") * F.col("notice_length")), F.lit(1.0))
     best = F.min(F.struct((-F.round(likeness, 9)).alias("order"), "license"))
-    return (products.where(likeness >= least).groupBy("file").agg(best.alias("best"))
-            .select(F.col("file").alias(key), "best.license", (-F.col("best.order")).alias("similarity")))
+    found = products.where(likeness >= least).groupBy("file").agg(best.alias("best"))
+    # Written, as callers read the few files found more than once and the texts should be scanned only for this.
+    return cut_lineage(found.select(F.col("file").alias(key), "best.license", (-F.col("best.order")).alias("similarity")), "licences")
 
 
 def inherit_licenses(files: DataFrame, found: DataFrame, key: str = "path") -> DataFrame:
