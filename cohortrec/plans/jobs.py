@@ -305,7 +305,7 @@ def _today() -> "dt.date":
     return dt.datetime.now(dt.timezone.utc).date()
 
 
-def daily_recommendation_run(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+def daily_recommendation_run(spark: SparkSession, root: str, run_date=None, **options) -> DataFrame:
     """The whole daily job with fitted models, published under the session's shared folder."""
     from cohortrec.plans.publish import publish_run
     from cohortrec.session import scratch_path
@@ -313,10 +313,15 @@ def daily_recommendation_run(spark: SparkSession, root: str, run_date=None) -> D
     base = scratch_path(spark, "daily-run")
     published = publish_run(spark, read_tables(spark, root, with_factors=False), f"{base}/published",
                             f"{base}/audit", run_date or _today(), DEFAULT, fitted=True,
-                            quarantine_root=f"{base}/quarantine")
+                            quarantine_root=f"{base}/quarantine", **options)
     return published.select(*RECOMMENDATION_COLUMNS)
 
 
+def daily_recommendation_run_distinct_items(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job with fitted models and each item at most once in a member's list."""
+    return daily_recommendation_run(spark, root, distinct_items=True)
+
+
 def write_recommendation_files(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """Publish the published-vector lists as TSV folders and read them back."""
     from cohortrec.session import scratch_path
