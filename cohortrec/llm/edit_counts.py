@@ -10,26 +10,19 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortrec.llm.tokens import TextEncoder
+from cohortrec.llm.tokens import TextEncoder, shared_encoder
 
 LEAF_CHARS = 512
 CUT = re.compile(r"(?<=\S) (?=\S)")
 TREE = "chars array<bigint>, tokens array<bigint>"
 
 
-@cache
-def _shared_encoder(tokenizer_file: str) -> TextEncoder:
-    """One encoder per Python worker, so that later tasks find the pieces that earlier ones met."""
-    return TextEncoder(tokenizer_file)
-
-
 def _cuts(text: str, leaves: int | None = None) -> list[int]:
     """Where leaves begin, and the text's end; into at most ``leaves`` of about equal length if given."""
     step = LEAF_CHARS if leaves is None else -(-len(text) // leaves) or 1
@@ -44,6 +37,7 @@ def _cuts(text: str, leaves: int | None = None) -> list[int]:
 
 def build(text: str, encoder: TextEncoder) -> tuple[np.ndarray, np.ndarray]:
     """Characters of each leaf, and the tree: node ``i`` sums nodes ``2 i`` and ``2 i + 1``; leaves fill its second half."""
+    encoder(text)  # meets all new pieces at once, so that the leaves below only look them up
     cuts = _cuts(text)
     n = len(cuts) - 1
     tree = np.zeros(2 * n, np.int64)
@@ -82,7 +76,7 @@ def count_trees(text: Column, tokenizer_file: str) -> Column:
 
     @F.pandas_udf(TREE)
     def trees(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = _shared_encoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         for texts in batches:
             yield pd.DataFrame([build(t or "", encoder) for t in texts], columns=["chars", "tokens"])
 
@@ -99,7 +93,7 @@ def update_trees(text: Column, tree: Column, start: Column, removed: Column, ins
 
     @F.pandas_udf(f"{TREE}, encoded bigint")
     def trees(batches: Iterator[tuple[pd.Series, pd.DataFrame, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        encoder = _shared_encoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         for texts, old, starts, removals, insertions in batches:
             rows = zip(texts, old["chars"], old["tokens"], starts, removals, insertions)
             yield pd.DataFrame([edit(t or "", c, k, s, r, i or "", encoder) for t, c, k, s, r, i in rows],

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from cohortrec.llm import rans
-from cohortrec.llm.tokens import TextEncoder
+from cohortrec.llm.tokens import shared_encoder
 
 SEGMENT_TOKENS = 1 << 21
 CODED = "n_tokens bigint, symbols binary, frequencies binary, states binary, words binary, " \
@@ -45,7 +45,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
     arrow_schema = pa.schema([(f.name, to_arrow_type(f.dataType)) for f in schema])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, count = TextEncoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, part, count = shared_encoder(tokenizer_file), TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         keys, texts, size = [], [], 0
 

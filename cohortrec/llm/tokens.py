@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import re
+from functools import cache
 
 import numpy as np
 
 #: Between two such white-space characters a space does not start a new piece.
 JOINED_SPACE = re.compile(r"\s \s")
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 
 
 class TextEncoder:
@@ -18,22 +22,41 @@ class TextEncoder:
     Most pieces repeat; only new ones reach the tokenizer.  Texts with runs of
     white space around a space, and all texts of other tokenizers, are encoded
     whole.  ``most_pieces`` bounds the memory kept.
+
+    Spark runs one task per core, so the tokenizer's own threads are switched
+    off unless ``TOKENIZERS_PARALLELISM`` says otherwise.
     """
 
     def __init__(self, tokenizer_file: str, most_pieces: int = 600_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         split = self.tokenizer.pre_tokenizer
         self.by_piece = (isinstance(split, pre_tokenizers.ByteLevel) and split.use_regex and not split.add_prefix_space
                          and self.tokenizer.normalizer is None)
         self.most_pieces = most_pieces
         self.known: dict[str, bytes] = {}
+        self.opens_piece = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opens_piece[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode new pieces: those of a space and a word in one go, cut again where a token begins with a space."""
+        words = [p for p in pieces if p[:1] == " " and not p[1:2].isspace() and len(p) > 1]
+        if words:
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids, "<u4")
+            starts = (4 * np.flatnonzero(self.opens_piece[ids])).tolist()
+            if len(starts) == len(words):
+                joined = ids.tobytes()
+                self.known.update(zip(words, (joined[a:b] for a, b in zip(starts, [*starts[1:], len(joined)]))))
+                pieces = pieces.difference(words)
+        rest = list(pieces)
+        self.known.update(zip(rest, self._whole(rest)))
+
     def __call__(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids; none for NULL or an empty text."""
         if not text:
@@ -43,10 +66,16 @@ class TextEncoder:
         pieces = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
         ids = list(map(self.known.get, pieces))
         if None in ids:
-            new = list({p for p, i in zip(pieces, ids) if i is None})
+            new = {p for p, i in zip(pieces, ids) if i is None}
             if len(self.known) + len(new) > self.most_pieces:
                 self.known.clear()
-                new = list(set(pieces))
-            self.known.update(zip(new, self._whole(new)))
+                new = set(pieces)
+            self._learn(new)
             ids = map(self.known.__getitem__, pieces)
         return b"".join(ids)
+
+
+@cache
+def shared_encoder(tokenizer_file: str) -> TextEncoder:
+    """One encoder per Python worker, so that later tasks find the pieces that earlier ones met."""
+    return TextEncoder(tokenizer_file)

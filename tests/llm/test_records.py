@@ -55,6 +55,14 @@ def encoder():
     return TextEncoder(default_tokenizer())
 
 
+def test_ids_by_piece_equal_whole_texts(encoder):
+    odd = ["a\n b \t  c   d \x1c e\x85 f \xa0 g's 'll  x", " ", "  ", "\n ", " \x1c", "\u0120 \u0120 x\u0120", "x  y ", "a </s>b <s>", "\0 a b\0 c"]
+    rng = random.Random(3)
+    mixed = ["".join(rng.choices(["word ", " ", "\n", "é", " don't", "\u3000", "12 ", "\t", "#!"], k=60)) for _ in range(500)]
+    for text in odd + mixed:
+        assert encoder(text) == encoder._whole([text])[0]
+
+
 def test_edited_counts_equal_counting_again(encoder):
     rng = random.Random(5)
     for _ in range(150):
