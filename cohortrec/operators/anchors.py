@@ -1,7 +1,8 @@
 """Anchor choice: the item each segment member used most recently.
 
 The anchor is an arg-max per (segment, user), written as ``max`` of an
-ordering struct.  Unlike a ``row_number`` window this aggregates partially
+ordering struct.  A hash aggregation first keeps the lowest item per period, so
+that the struct maximum, which Spark sorts for, sees few rows per member.  Unlike a ``row_number`` window this aggregates partially
 on the map side, so a very active user never lands whole in one sort
 buffer.  Struct comparison puts NULL fields lowest, which is exactly "NULL
 period sorts last"; the item id enters bit-inverted so that the maximum
@@ -28,8 +29,11 @@ def recent_anchor(interactions: DataFrame, threshold: float = 70.0, policy: str
     within it, then the lowest item id.  ``qualified_first``: any qualified
     row beats every unqualified one, then as ``latest``.
     """
-    q = qualified("score", threshold).alias("q")
-    p = F.col("period").alias("p")
+    rows = interactions.select("segment_id", "user_id", "item_id", F.col("period").alias("p"),
+                               qualified("score", threshold).alias("q"))
+    if not interactions.isStreaming:  # a stream allows one aggregation only
+        rows = rows.groupBy("segment_id", "user_id", "p", "q").agg(F.min("item_id").alias("item_id"))
+    p, q = F.col("p"), F.col("q")
     inv_item = F.bitwise_not("item_id").alias("i")
     if policy == LATEST:
         key = F.struct(p, q, inv_item)
@@ -37,7 +41,7 @@ def recent_anchor(interactions: DataFrame, threshold: float = 70.0, policy: str
         key = F.struct(q, p, inv_item)
     else:
         raise ValueError(f"unknown anchor policy {policy!r}")
-    best = interactions.groupBy("segment_id", "user_id").agg(F.max(key).alias("best"))
+    best = rows.groupBy("segment_id", "user_id").agg(F.max(key).alias("best"))
     return best.select(
         "segment_id", "user_id",
         F.bitwise_not(F.col("best.i")).alias("item_id"),

@@ -1,59 +1,39 @@
-"""Approximate similar-item search with random-hyperplane LSH.
-
-Each item vector gets one signature per hash table: the sign bits of its
-dot products with a few random hyperplanes.  Items sharing a signature in
-any table become candidate pairs; each candidate's cosine is then computed
-exactly, so every reported similarity is exact and only recall is traded.
-
-The number of bits per table adapts per segment so that a bucket holds about
-``bucket_rows`` items; more tables raise recall.  Buckets are paired with
-the same tiling as exact similarity, so even a crowded bucket never lands
-whole in one task.  The hyperplanes are a small fixed parameter drawn from
-a seeded generator on the driver (tables x bits x dim numbers).
+"""Approximate similar-item search over cells around sampled items.
+
+Up to ``CELLS`` items of each segment, picked by a hash of their id, serve as
+centres.  Every item lives in the cell of the centre with the highest cosine, and
+an item's neighbours are looked for in the ``probes`` cells nearest to it.  Each
+candidate's cosine is then computed exactly, so only recall is traded.
+
+The settings are the same for every segment, whatever its size: an item is
+compared with about ``probes / CELLS`` of its segment.  As centres are items, cells
+follow the data, also where all vectors lean one way.  Cells are paired with the
+same tiling as exact similarity, so a crowded one never lands whole in one task.
 """
 
 from __future__ import annotations
 
-import random
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortrec.functions.vectors import dot
+from cohortrec.operators.pairs import tiled_pairs
+
+CELLS = 128
+
+
+def cell_centres(vectors: DataFrame, cells: int = CELLS, seed: int = 7) -> DataFrame:
+    """(segment_id, cell, b, nb): the sampled items of each segment and their vectors."""
+    w = Window.partitionBy("segment_id").orderBy(F.xxhash64("item_id", F.lit(seed)), "item_id")
+    return (vectors.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= cells)
+            .select("segment_id", F.col("item_id").alias("cell"), F.col("v").alias("b"), F.col("norm").alias("nb")))
 
 
-def hyperplanes(tables: int, bits: int, dim: int, seed: int) -> list[list[list[float]]]:
-    rng = random.Random(seed)
-    return [[[rng.gauss(0.0, 1.0) for _ in range(dim)] for _ in range(bits)] for _ in range(tables)]
-
-
-def signature_rows(vectors: DataFrame, segment_size: F.Column, tables: int = 8, bucket_rows: int = 64,
-                   dim: int = 10, seed: int = 7, max_bits: int = 8) -> DataFrame:
-    """(segment_id, item_id, tbl, bucket): one row per item and table.
-
-    ``segment_size`` is the number of items the buckets are sized for; a
-    segment of ``n`` items gets ``floor(log2(n / bucket_rows))`` bits.  The
-    projections use array functions over a literal plane matrix, which keeps
-    the generated code small however many tables and bits are asked for.
-    """
-    planes = hyperplanes(tables, max_bits, dim, seed)
-    flat = F.array(*[F.array(*[F.lit(float(w)) for w in plane]) for table in planes for plane in table])
-    bits = F.least(F.lit(max_bits), F.greatest(F.lit(0), F.floor(F.log2(segment_size / F.lit(bucket_rows))))).cast(
-        "int")
-    signs = F.transform(flat, lambda p: F.aggregate(F.zip_with(p, F.col("v"), lambda x, y: x * y), F.lit(0.0),
-                                                    lambda acc, z: acc + z) > 0)
-    rows = vectors.select("segment_id", "item_id", bits.alias("_bits"), signs.alias("_signs"))
-    tbl = F.explode(F.sequence(F.lit(0), F.lit(tables - 1))).alias("tbl")
-    rows = rows.select("segment_id", "item_id", "_bits", "_signs", tbl)
-    bucket = F.when(F.col("_bits") > 0, F.aggregate(
-        F.sequence(F.lit(0), F.col("_bits") - 1), F.lit(0).cast("long"),
-        lambda acc, j: acc + F.when(F.element_at(F.col("_signs"), F.col("tbl") * max_bits + j + 1),
-                                    F.pow(F.lit(2), j).cast("long"))
-        .otherwise(F.lit(0).cast("long")))).otherwise(F.lit(0).cast("long"))
-    return rows.select("segment_id", "item_id", "tbl", bucket.alias("bucket"))
-
-
-def lsh_buckets(vectors: DataFrame, tables: int = 8, bucket_rows: int = 64, dim: int = 10,
-                seed: int = 7) -> DataFrame:
-    """Buckets of usable ``vectors`` (segment_id, item_id, v), sized by each segment's item count."""
-    n = vectors.groupBy("segment_id").agg(F.count(F.lit(1)).alias("_n"))
-    return signature_rows(vectors.join(n, "segment_id"), F.col("_n"), tables, bucket_rows, dim, seed)
+def nearest_cells(vectors: DataFrame, centres: DataFrame, most: int, dim: int = 10,
+                  block_rows: int = 256) -> DataFrame:
+    """(segment_id, item_id, cell, place): each item's ``most`` nearest cells, its own at place 1."""
+    items = vectors.select("segment_id", "item_id", F.col("v").alias("a"))
+    pairs = tiled_pairs(items, centres, ["segment_id"], "item_id", "cell", block_rows)
+    near = pairs.select("segment_id", "item_id", "cell", (dot("a", "b", dim) / F.col("nb")).alias("_near"))
+    w = Window.partitionBy("segment_id", "item_id").orderBy(F.desc("_near"), "cell")
+    return near.withColumn("place", F.row_number().over(w)).where(F.col("place") <= most).drop("_near")

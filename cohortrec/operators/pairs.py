@@ -22,11 +22,13 @@ def _blocks(n: F.Column, block_rows: int) -> F.Column:
 
 
 def tiled_pairs(left: DataFrame, right: DataFrame, keys: list[str], left_id: str, right_id: str,
-                block_rows: int) -> DataFrame:
+                block_rows: int, without: DataFrame | None = None) -> DataFrame:
     """Inner join of ``left`` and ``right`` on ``keys``, tiled as described above.
 
     The result holds every (left row, right row) pair sharing ``keys``,
-    exactly once.  Helper columns are dropped.
+    exactly once, except those named in ``without`` (keys, left_id, right_id).
+    Each of these travels only to its own tile, so no list of them outgrows a
+    block.  Helper columns are dropped.
     """
     lcount = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nl"))
     rcount = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nr"))
@@ -36,6 +38,10 @@ def tiled_pairs(left: DataFrame, right: DataFrame, keys: list[str], left_id: str
           .withColumn("_lb", F.pmod(F.xxhash64(left_id), F.col("_lbs")).cast("int"))
           .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.col("_rbs") - 1)))
           .drop("_lbs", "_rbs"))
+    if without is not None:
+        unwanted = (without.join(grid, keys).withColumn("_rb", F.pmod(F.xxhash64(right_id), F.col("_rbs")).cast("int"))
+                    .groupBy(*keys, left_id, "_rb").agg(F.collect_set(right_id).alias("_without")))
+        lt = lt.join(unwanted, [*keys, left_id, "_rb"], "left")
     rt = (right.join(grid, keys)
           .withColumn("_rb", F.pmod(F.xxhash64(right_id), F.col("_rbs")).cast("int"))
           .withColumn("_lb", F.explode(F.sequence(F.lit(0), F.col("_lbs") - 1)))
@@ -43,4 +49,7 @@ def tiled_pairs(left: DataFrame, right: DataFrame, keys: list[str], left_id: str
     # Partition both sides by tile so tiles spread over tasks whichever join
     # strategy runs; a sort-merge join reuses this partitioning as is.
     tile = [*keys, "_lb", "_rb"]
-    return lt.repartition(*tile).join(rt.repartition(*tile), tile).drop("_lb", "_rb")
+    pairs = lt.repartition(*tile).join(rt.repartition(*tile), tile).drop("_lb", "_rb")
+    if without is None:
+        return pairs
+    return pairs.where(~F.coalesce(F.array_contains("_without", F.col(right_id)), F.lit(False))).drop("_without")

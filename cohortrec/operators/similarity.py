@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortrec.functions.vectors import as_doubles, dot, norm, usable_vector
 from cohortrec.operators.pairs import tiled_pairs
+from cohortrec.session import cut_lineage
 from cohortrec.sql import with_steps
 
 
@@ -84,29 +85,20 @@ def anchor_similar_items(anchors: DataFrame, vectors: DataFrame, k: int = 150, d
         "segment_id", "user_id", "anchor_item_id", "item_id", "similarity", F.col("rank").cast("int"))
 
 
-def approx_item_neighbours(vectors: DataFrame, n: int = 20, dim: int = 10, tables: int = 8,
-                           bucket_rows: int = 64, block_rows: int = 256, seed: int = 7) -> DataFrame:
-    """Top ``n`` neighbours per item among LSH candidates, with exact cosines.
-
-    Cosines are computed inside each bucket tile, and each item keeps only
-    its best ``n`` per hash table before the tables are merged: the union of
-    per-table top lists holds the top ``n`` of all candidates, so raw
-    candidate pairs are never shuffled.
-    """
-    from cohortrec.operators.approx import lsh_buckets
-    buckets = lsh_buckets(vectors, tables, bucket_rows, dim, seed)
-    left = buckets.join(vectors.select("segment_id", "item_id", F.col("v").alias("a"), F.col("norm").alias("na")),
-                        ["segment_id", "item_id"])
-    right = buckets.join(vectors.select("segment_id", "item_id", F.col("v").alias("b"), F.col("norm").alias("nb")),
-                         ["segment_id", "item_id"]).withColumnRenamed("item_id", "other_item_id")
-    pairs = tiled_pairs(left, right, ["segment_id", "tbl", "bucket"], "item_id", "other_item_id", block_rows)
-    sims = (pairs.where(F.col("item_id") != F.col("other_item_id"))
-            .select("segment_id", "tbl", "item_id", "other_item_id", _cosine(dim).alias("similarity"))
-            .where(F.col("similarity") > 0))
-    w = Window.partitionBy("segment_id", "item_id", "tbl").orderBy(F.desc("similarity"), F.asc("other_item_id"))
-    per_table = sims.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
-    merged = per_table.select("segment_id", "item_id", "other_item_id", "similarity").distinct()
-    return top_neighbours(merged, n)
+def approx_item_neighbours(vectors: DataFrame, n: int = 20, dim: int = 10, probes: int = 16,
+                           block_rows: int = 256, seed: int = 7) -> DataFrame:
+    """Top ``n`` neighbours per item among those in its ``probes`` nearest cells, with exact cosines."""
+    from cohortrec.operators.approx import cell_centres, nearest_cells
+    cells = cut_lineage(nearest_cells(vectors, cell_centres(vectors, seed=seed), probes, dim, block_rows), "cells")
+    left = cells.select("segment_id", "item_id", "cell").join(
+        vectors.select("segment_id", "item_id", F.col("v").alias("a"), F.col("norm").alias("na")), ["segment_id", "item_id"])
+    right = cells.where("place = 1").select("segment_id", "item_id", "cell").join(
+        vectors.select("segment_id", "item_id", F.col("v").alias("b"), F.col("norm").alias("nb")),
+        ["segment_id", "item_id"]).withColumnRenamed("item_id", "other_item_id")
+    pairs = tiled_pairs(left, right, ["segment_id", "cell"], "item_id", "other_item_id", block_rows)
+    return top_neighbours(pairs.where(F.col("item_id") != F.col("other_item_id"))
+                          .select("segment_id", "item_id", "other_item_id", _cosine(dim).alias("similarity"))
+                          .where(F.col("similarity") > 0), n)
 
 
 # ---------------------------------------------------------------------------

@@ -7,6 +7,9 @@ per input table (``usage_log.parquet``, ``user_segments.parquet``, ...).
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -300,8 +303,7 @@ def als_holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
 
 # -- published runs --------------------------------------------------------------------
 
-def _today() -> "dt.date":
-    import datetime as dt
+def _today() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
 
 
@@ -344,6 +346,32 @@ def run_audit_log(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     return read_audit(spark, f"{base}/audit", run_date)
 
 
+# -- serving store -----------------------------------------------------------------------
+
+LISTS_CHANGED_SINCE = dt.datetime(2025, 12, 31, tzinfo=dt.timezone.utc)
+
+
+def published_list_changes(spark: SparkSession, root: str, since: dt.datetime = LISTS_CHANGED_SINCE) -> DataFrame:
+    """Publish the lists as of ``since`` and those of all usage, and return what changed between the two."""
+    from cohortrec.plans.publish import publish_run
+    from cohortrec.plans.serving import list_changes
+    from cohortrec.session import scratch_path
+    t, base = read_tables(spark, root), scratch_path(spark, "two-days")
+    past = replace(t, usage_log=t.usage_log.where(F.col("logged_at") < F.lit(since)),
+                   exclusions=t.exclusions.where(F.col("listed_at") < F.lit(since)))
+    day = since.date()
+    old, new = (publish_run(spark, tables, f"{base}/published", f"{base}/audit", date, DEFAULT)
+                for tables, date in ((past, day - dt.timedelta(days=1)), (t, day)))
+    return list_changes(old, new)
+
+
+def fallback_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Most-used items for the members that the published-vector job leaves without a list."""
+    from cohortrec.plans.serving import fallback_lists
+    t, p, _, recs = _published_run(spark, root)
+    return fallback_lists(p, recs, t.exclusions, DEFAULT)
+
+
 # -- approximate variants --------------------------------------------------------------
 
 def approx_item_neighbours(spark: SparkSession, root: str, n: int = 20) -> DataFrame:

@@ -80,47 +80,26 @@ def candidate_pool(anchored: DataFrame, vectors: DataFrame, eligible: DataFrame,
                        F.col("norm").alias("na")), ["segment_id", "anchor_item_id"])
     targets = eligible.join(vectors.select("segment_id", "item_id", F.col("v").alias("b"),
                                            F.col("norm").alias("nb")), "item_id")
+    together = ["segment_id", "grade_label"]
     if approximate:
-        return _approx_pool(keys, targets, config)
-    pairs = tiled_pairs(keys, targets, ["segment_id", "grade_label"], "anchor_item_id", "item_id",
-                        config.pair_block_rows)
+        keys, targets = _in_near_cells(keys, targets, vectors, config)
+        together = [*together, "cell"]
+    pairs = tiled_pairs(keys, targets, together, "anchor_item_id", "item_id", config.pair_block_rows)
     sim = dot("a", "b", config.rank) / F.col("na") / F.col("nb")
     return (pairs.where(F.col("anchor_item_id") != F.col("item_id"))
             .select(*KEY, "item_id", "group_id", sim.alias("similarity"))
             .where(F.col("similarity") > 0))
 
 
-def _approx_pool(keys: DataFrame, targets: DataFrame, config: RecommendConfig) -> DataFrame:
-    """The candidate pool restricted to pairs sharing an LSH bucket in some hash table.
-
-    Keys and targets are hashed with the same hyperplanes, sized by the number
-    of distinct target items per segment, and (table, bucket) joins the tile
-    key, so cosines are computed in place.  A pair found in several tables is
-    kept once; repeated eligibility rows are counted before pairing and
-    restored afterwards, so they still take one slot each.
-    """
-    from cohortrec.operators.approx import signature_rows
-    tables, bucket_rows = 8, 256
-    sizes = targets.select("segment_id", "item_id").distinct().groupBy("segment_id").agg(
-        F.count(F.lit(1)).alias("_t"))
-    counted = targets.groupBy("segment_id", "grade_label", "item_id", "group_id", "b", "nb").agg(
-        F.count(F.lit(1)).alias("_copies"))
-    item_sig = signature_rows(counted.select("segment_id", "item_id", F.col("b").alias("v")).distinct()
-                              .join(sizes, "segment_id"), F.col("_t"), tables, bucket_rows, config.rank)
-    anchor_sig = signature_rows(keys.select("segment_id", F.col("anchor_item_id").alias("item_id"),
-                                            F.col("a").alias("v")).distinct().join(sizes, "segment_id"),
-                                F.col("_t"), tables, bucket_rows, config.rank)
-    left = keys.join(anchor_sig.withColumnRenamed("item_id", "anchor_item_id"), ["segment_id", "anchor_item_id"])
-    right = counted.join(item_sig, ["segment_id", "item_id"])
-    pairs = tiled_pairs(left, right, ["segment_id", "grade_label", "tbl", "bucket"], "anchor_item_id", "item_id",
-                        config.pair_block_rows)
-    sim = dot("a", "b", config.rank) / F.col("na") / F.col("nb")
-    found = (pairs.where(F.col("anchor_item_id") != F.col("item_id"))
-             .select(*KEY, "item_id", "group_id", "_copies", sim.alias("similarity"))
-             .where(F.col("similarity") > 0)
-             .dropDuplicates([*KEY, "item_id", "group_id"]))
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
-        *KEY, "item_id", "group_id", "similarity")
+def _in_near_cells(keys: DataFrame, targets: DataFrame, vectors: DataFrame, config: RecommendConfig) -> tuple[DataFrame, DataFrame]:
+    """``keys`` once per cell near their anchor and ``targets`` with their own cell, both as column ``cell``."""
+    from cohortrec.operators.approx import cell_centres, nearest_cells
+    centres = cut_lineage(cell_centres(vectors), "centres")
+    anchors = keys.select("segment_id", F.col("anchor_item_id").alias("item_id"), F.col("a").alias("v")).distinct()
+    near = nearest_cells(anchors, centres, config.probed_cells, config.rank, config.pair_block_rows).select(
+        "segment_id", F.col("item_id").alias("anchor_item_id"), "cell")
+    homes = nearest_cells(vectors, centres, 1, config.rank, config.pair_block_rows).select("segment_id", "item_id", "cell")
+    return keys.join(near, ["segment_id", "anchor_item_id"]), targets.join(homes, ["segment_id", "item_id"])
 
 
 def member_candidates(anchored: DataFrame, pool: DataFrame) -> DataFrame:
@@ -192,8 +171,8 @@ def recommend(prepared: Prepared, vectors: DataFrame, exclusions: DataFrame,
               config: RecommendConfig = DEFAULT, distinct_items: bool = False, approximate: bool = False) -> DataFrame:
     """Final lists for ``prepared`` members from usable item ``vectors``.
 
-    ``approximate`` searches similar items with LSH instead of comparing each
-    anchor with every item; similarities stay exact, some items may be missed.
+    ``approximate`` searches similar items in the cells near each anchor instead
+    of comparing it with every item; similarities stay exact, some items may be missed.
 
     The anchored members (one row each) are written to the shared folder, as
     several steps read them.  Nothing is cached, so a later call in the same
