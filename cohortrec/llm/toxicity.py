@@ -31,9 +31,7 @@ SHARED = (5, 3, 1)
 DISCOUNT = 0.75
 #: Taken off the labelled counts: what only one document shows tells nothing about its class.
 OWN_DISCOUNT = 1.0
-#: The model is a table of this many slots, so what is sent to tasks does not grow with the corpus.
-SLOTS = 1 << 21
-#: Labelled documents used, at most, spread evenly by a hash of their key.
+#: Labelled documents used, at most, spread evenly by a hash of their key; they bound what is sent to tasks.
 LABELLED_ROWS = 200_000
 LETTERS = re.compile(r"[^\W\d_]+")
 START, STOP = "^", "$"
@@ -76,12 +74,29 @@ def _shared_probabilities(grams: DataFrame) -> DataFrame:
             .select("gram", F.col("lower").alias("shared")))
 
 
-def _slot(text: Column) -> Column:
-    return F.pmod(F.xxhash64(text), F.lit(SLOTS)).cast("int")
+class LetterOdds:
+    """Log-odds (toxic over ordinary) of letter sequences, each under its own 64-bit hash.
 
+    Even among ten million sequences, the chance that any two share a hash is below one in 100,000.
+    """
+
+    def __init__(self, hashes: np.ndarray, odds: np.ndarray):
+        order = np.argsort(hashes)
+        # The last entry stands for nothing: every search ends at an entry.
+        self.hashes = np.append(hashes[order], np.uint64(2**64 - 1))
+        self.odds = np.append(odds[order], np.float32(np.nan))
+
+    def find(self, sequences: list[str]) -> np.ndarray:
+        """The odds of each sequence, NaN for those without an entry."""
+        from xxhash import xxh64_intdigest
 
-def letter_odds(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> np.ndarray:
-    """Log-odds (toxic over ordinary) of letter sequences, by slot; NaN where a sequence adds nothing.
+        wanted = np.fromiter((xxh64_intdigest(s.encode(), 42) for s in sequences), np.uint64, len(sequences))
+        at = np.searchsorted(self.hashes, wanted)
+        return np.where(self.hashes[at] == wanted, self.odds[at], np.nan).astype(np.float64)
+
+
+def letter_odds(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> LetterOdds:
+    """The odds of every letter sequence in ``labels`` that differ from those of the letters before its last.
 
     The whole corpus gives the shared counts; ``labels`` (at most
     ``LABELLED_ROWS`` rows) give those of the two models.
@@ -106,43 +121,35 @@ def letter_odds(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
 
     before = F.log(share("toxic") / share("ordinary"))
     seen = own.join(_shared_probabilities(grams), "gram").join(totals, "before").select(
-        _slot(F.col("gram")).alias("slot"), F.log(probability("toxic") / probability("ordinary")).alias("odds"),
-        before.alias("default"), (F.col("toxic") + F.col("ordinary")).alias("weight"))
-    unseen = totals.select(_slot(F.col("before")).alias("slot"), before.alias("odds"), F.lit(0.0).alias("default"),
-                           (F.coalesce("toxic_total", F.lit(0)) + F.coalesce("ordinary_total", F.lit(0))).alias("weight"))
-    # A sequence is left out where it says no more than the letters before it, and those where they say nothing.
-    told = seen.union(unseen).where(F.abs(F.col("odds") - F.col("default")) >= 0.01)
-    rows = told.groupBy("slot").agg(F.max_by("odds", "weight").cast("float").alias("odds")).toArrow()
-    table = np.full(SLOTS, np.nan, np.float32)
-    table[rows["slot"].to_numpy()] = rows["odds"].to_numpy()
-    return table
+        F.xxhash64("gram").alias("hash"), F.log(probability("toxic") / probability("ordinary")).alias("odds"), before.alias("default"))
+    unseen = totals.select(F.xxhash64("before").alias("hash"), before.alias("odds"), F.lit(0.0).alias("default"))
+    # A sequence is left out only where its odds are, but for rounding, those that a search falls back to.
+    told = seen.union(unseen).where(F.abs(F.col("odds") - F.col("default")) >= 1e-6)
+    rows = told.select("hash", F.col("odds").cast("float").alias("odds")).toArrow()
+    return LetterOdds(rows["hash"].to_numpy().view(np.uint64), rows["odds"].to_numpy())
 
 
 class TextFeatures:
     """What the models say about a text, as numbers for the logistic curve; remembers the words it has met."""
 
-    def __init__(self, table: np.ndarray):
+    def __init__(self, table: LetterOdds):
         self.table = table
         self.known: dict[str, float] = {}
 
-    def _odds(self, word: str) -> float:
-        from xxhash import xxh64_intdigest
-
-        padded, odds = START * (ORDER - 1) + word + STOP, 0.0
-        for at in range(len(word) + 1):
-            for end in (at + ORDER, at + ORDER - 1):
-                value = self.table[xxh64_intdigest(padded[at:end].encode(), 42) % SLOTS]
-                if value == value:
-                    odds += float(value)
-                    break
-        return odds
+    def _odds(self, words: list[str]) -> list[float]:
+        sequences = [padded[at: at + ORDER] for padded in (START * (ORDER - 1) + w + STOP for w in words)
+                     for at in range(len(padded) - ORDER + 1)]
+        odds = self.table.find(sequences)
+        unseen = np.flatnonzero(np.isnan(odds))
+        odds[unseen] = np.nan_to_num(self.table.find([sequences[i][:-1] for i in unseen]))
+        return np.add.reduceat(odds, np.cumsum([0, *(len(w) + 1 for w in words[:-1])])).tolist()
 
     def __call__(self, text: str | None) -> list[float]:
         words = LETTERS.findall((text or "").lower())
         if len(self.known) > MOST_WORDS:
             self.known.clear()
-        for word in set(words).difference(self.known):
-            self.known[word] = self._odds(word)
+        if new := list(set(words).difference(self.known)):
+            self.known.update(zip(new, self._odds(new)))
         odds = np.fromiter(map(self.known.__getitem__, words), np.float64, len(words))
         top = np.sort(odds)[:-4:-1]
         letters = sum(map(len, words)) + len(words)
@@ -161,9 +168,9 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01, steps: int = 50
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Letter odds by slot and the weights of a text's features, the constant last."""
+    """Letter odds and the weights of a text's features, the constant last."""
 
-    table: np.ndarray
+    table: LetterOdds
     weights: np.ndarray
 
     def score(self, text: Column, spark: SparkSession) -> Column:

@@ -175,3 +175,12 @@ def test_toxicity_learns_unseen_forms(spark):
     assert all(0 <= r.score < 0.5 for r in table.where("doc_id >= 1000").select(model.score(F.col("text"), spark).alias("score")).collect())
     untaught = toxicity.fit(table.drop("toxic"), table.select("doc_id", "toxic").limit(0))
     assert table.where(untaught.score(F.col("text"), spark) >= 0.5).count() == 0
+
+
+def test_rare_toxic_sequences_keep_their_odds(spark):
+    # Made-up words: the hash of each ordinary one's start has the same last 21 bits as that of a sequence in "grunk".
+    ordinary = "aabidlm aadsuom aaesets aboiloa abuuibt adobaom"
+    rows = [(i, "grunk", 1) for i in range(3)] + [(i, ordinary, 0) for i in range(3, 40)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    features = toxicity.TextFeatures(toxicity.letter_odds(table.drop("toxic"), table.drop("text")))
+    assert features("grunk")[0] > 0 > max(features(word)[0] for word in ordinary.split())
