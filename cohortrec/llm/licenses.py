@@ -1,20 +1,18 @@
 """Licences of files, from notices inside them or from the nearest licence file above.
 
-Every line of a file is compared with known notices by the cosine of their
-TF-IDF vectors.  Only words of the notices are looked up; all other words of a
-line count towards its length with the weight of a word no file has.  A file
-without a notice of its own takes the licence of the closest directory, going
-up, whose licence file has one.
+Every line and sentence of a file is compared with known notices by the cosine
+of their TF-IDF vectors, with document frequencies of all words over all files.
+A file without a notice of its own takes the licence of the closest directory,
+going up, whose licence file has one.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortrec.llm.decontamination import words
+from cohortrec.llm.sizes import broadcast_if_small
 from cohortrec.session import cut_lineage
 
 #: Notices as their licences ask for them or as they are commonly written.
@@ -33,6 +31,32 @@ NOTICES = {
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying)([.-][\w.-]+)?$"
 
 
+def _passages(text: Column) -> Column:
+    """The parts of a text that are compared: its lines and its sentences, which may run over lines."""
+    return F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"[.;:!?]\s")))
+
+
+def _telling(weights: list[Row], least: float) -> list[str]:
+    """Terms of which every passage at least that similar to a notice holds one.
+
+    A passage with only some of a notice's terms is at most as similar as those
+    terms' share of the notice's length, so the heaviest terms are taken until
+    the rest alone could not be similar enough.
+    """
+    squares: dict[int, list[tuple[float, str]]] = {}
+    for r in weights:
+        squares.setdefault(r.notice, []).append(((r.uses * r.idf) ** 2, r.term))
+    telling = set()
+    for terms in squares.values():
+        rest = total = sum(square for square, _ in terms)
+        for square, term in sorted(terms, reverse=True):
+            if rest < (least**2 - 1e-6) * total:
+                break
+            telling.add(term)
+            rest -= square
+    return sorted(telling)
+
+
 def scan_notices(files: DataFrame, notices: dict[str, str] = NOTICES, least: float = 0.8,
                  key: str = "path", text: str = "text") -> DataFrame:
     """``(key, license, similarity)``: the best notice of each file that has one of at least ``least``.
@@ -41,34 +65,30 @@ def scan_notices(files: DataFrame, notices: dict[str, str] = NOTICES, least: flo
     Ties go to the first licence by name.  Texts are read whole; NULL has no lines.
     """
     spark = files.sparkSession
-    uses = (spark.createDataFrame(list(notices.items()), "license string, notice string")
-            .select("license", F.explode(words(F.col("notice"))).alias("term")).groupBy("license", "term").agg(F.count("*").alias("uses")))
-    terms = sorted({r.term for r in uses.select("term").distinct().collect()})
-
-    def known(text: Column) -> Column:
-        return F.filter(words(text), lambda w: w.isin(terms))
-
+    uses = (spark.createDataFrame([(i, *n) for i, n in enumerate(notices.items())], "notice int, license string, said string")
+            .select("notice", "license", F.explode(words(F.col("said"))).alias("term"))
+            .groupBy("notice", "license", "term").agg(F.count("*").alias("uses")))
     n_files = files.count()
-    having = files.select(F.explode(F.array_distinct(known(F.col(text)))).alias("term")).groupBy("term").agg(F.count("*").alias("files"))
-    weights = uses.join(having, "term", "left").withColumn("idf", F.log((1.0 + n_files) / (1.0 + F.coalesce("files", F.lit(0)))))
-    weights = cut_lineage(weights.select("license", "term", "uses", "idf"), "notices")
-    rarest = math.log(1.0 + n_files)
-
-    lines = (files.select(F.col(key).alias("file"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "said"))
-             .select("file", "line", F.size(words(F.col("said"))).alias("size"), known(F.col("said")).alias("known")))
-    # Unknown words weigh most: a line with too many of them cannot be similar enough, whatever the others are.
-    hopeful = lines.where(F.pow(F.size("known"), F.lit(2)) * (1 / least**2 - 1) >= F.col("size") - F.size("known"))
-    counted = (hopeful.select("file", "line", (F.col("size") - F.size("known")).alias("others"), F.explode("known").alias("term"))
-               .groupBy("file", "line", "others", "term").agg(F.count("*").alias("times")))
-    idf = weights.select("term", "idf").distinct()
-    lengths = (counted.join(F.broadcast(idf), "term").groupBy("file", "line", "others")
-               .agg(F.sum(F.pow(F.col("times") * F.col("idf"), F.lit(2))).alias("square"),
-                    F.collect_list(F.struct("term", "times", "idf")).alias("terms")))
-    notice_lengths = weights.groupBy("license").agg(F.sqrt(F.sum(F.pow(F.col("uses") * F.col("idf"), F.lit(2)))).alias("notice_length"))
-    products = (lengths.select("file", "line", F.sqrt(F.col("square") + F.col("others") * rarest**2).alias("length"), F.explode("terms").alias("t"))
-                .select("file", "line", "length", "t.*").join(F.broadcast(weights.select("license", "term", "uses")), "term")
-                .groupBy("file", "line", "length", "license").agg(F.sum(F.col("times") * F.col("uses") * F.pow("idf", F.lit(2))).alias("product"))
-                .join(F.broadcast(notice_lengths), "license"))
+    having = cut_lineage(files.select(F.explode(F.array_distinct(words(F.col(text)))).alias("term"))
+                         .groupBy("term").agg(F.count("*").alias("files")), "words")
+    # Above zero even for words that all files have: a notice may be in every file.
+    idf = F.log((2.0 + n_files) / (1.0 + F.coalesce("files", F.lit(0))))
+    weights = cut_lineage(uses.join(having, "term", "left").select("notice", "license", "term", "uses", idf.alias("idf")), "notices")
+    telling = F.array(*map(F.lit, _telling(weights.collect(), least)))
+
+    passages = (files.where(F.arrays_overlap(words(F.col(text)), telling))
+                .select(F.col(key).alias("file"), F.posexplode(_passages(F.col(text))).alias("passage", "said"))
+                .select("file", "passage", words(F.col("said")).alias("terms")).where(F.arrays_overlap("terms", telling)))
+    counted = (passages.select("file", "passage", F.explode("terms").alias("term"))
+               .groupBy("file", "passage", "term").agg(F.count("*").alias("times")))
+    weighed = counted.join(broadcast_if_small(having), "term").withColumn("weight", F.col("times") * idf)
+    lengths = (weighed.groupBy("file", "passage")
+               .agg(F.sqrt(F.sum(F.pow("weight", F.lit(2)))).alias("length"), F.collect_list(F.struct("term", "weight")).alias("terms")))
+    notice_lengths = weights.groupBy("notice").agg(F.sqrt(F.sum(F.pow(F.col("uses") * F.col("idf"), F.lit(2)))).alias("notice_length"))
+    products = (lengths.select("file", "passage", "length", F.inline("terms")).join(F.broadcast(weights), "term")
+                .groupBy("file", "passage", "length", "notice", "license")
+                .agg(F.sum(F.col("weight") * F.col("uses") * F.col("idf")).alias("product"))
+                .join(F.broadcast(notice_lengths), "notice"))
     likeness = F.least(F.col("product") / (F.col("length") * F.col("notice_length")), F.lit(1.0))
     best = F.min(F.struct((-F.round(likeness, 9)).alias("order"), "license"))
     found = products.where(likeness >= least).groupBy("file").agg(best.alias("best"))

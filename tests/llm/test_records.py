@@ -50,6 +50,16 @@ def test_licenses_come_from_notices_or_the_nearest_folder(spark):
     assert licenses.scan_notices(files.limit(0)).count() == 0
 
 
+def test_common_words_do_not_hide_a_notice(spark):
+    said = {"a": "Released under the MIT License in", "b": "Licensed under the Apache License, Version 2.0 in",
+            "c": "A tool for gardens in towns. It is\nreleased under the MIT License. Ask in case of doubt."}
+    rows = [*said.items(), *((f"x{i}", f"rain in town {i}") for i in range(300))]
+    files = spark.createDataFrame(rows, "path string, text string")
+    assert {r.path: r.license for r in licenses.scan_notices(files).collect()} == {"a": "MIT", "b": "Apache-2.0", "c": "MIT"}
+    everywhere = files.where("path = 'a'")
+    assert [r.license for r in licenses.scan_notices(everywhere).collect()] == ["MIT"]
+
+
 @pytest.fixture(scope="module")
 def encoder():
     return TextEncoder(default_tokenizer())
