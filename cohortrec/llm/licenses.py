@@ -1,13 +1,18 @@
 """Licences of files, from notices inside them or from the nearest licence file above.
 
-Every line and sentence of a file is compared with known notices by the cosine
-of their TF-IDF vectors, with document frequencies of all words over all files.
+Whole files, blocks of lines such as headers, single lines and sentences are
+compared with licence texts, standard headers and short notices by the cosine of
+their TF-IDF vectors, with document frequencies of all words over all files.
+SPDX tags are taken at their word.
 A file without a notice of its own takes the licence of the closest directory,
 going up, whose licence file has one.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -28,12 +33,83 @@ NOTICES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
 }
+#: Titles of licences, on a line of their own; those of the GNU licences do not tell the version.
+TITLES = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "ISC": "ISC License",
+    "MIT": "MIT License",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+_GNU = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published by "
+        "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+#: The paragraphs of standard file headers that name the licence or are found in no other.
+HEADERS = {
+    "Apache-2.0": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+                  "with the License. You may obtain a copy of the License at",
+    "GPL-2.0": _GNU.format("program", "General Public", "2"),
+    "GPL-3.0": _GNU.format("program", "General Public", "3"),
+    "LGPL-2.1": _GNU.format("library", "Lesser General Public", "2.1"),
+    "LGPL-3.0": _GNU.format("library", "Lesser General Public", "3"),
+    "AGPL-3.0": _GNU.format("program", "Affero General Public", "3"),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+               "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "BSD-3-Clause": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                    "products derived from this software without specific prior written permission.",
+}
+#: Openings of licences without a standard header; that of the BSD licences decides only where no other clause does.
+OPENINGS = {
+    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+                    "the following conditions are met:",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           'documentation files (the "Software"), to deal in the Software without restriction',
+}
+SPDX_TAG = r"(?i)SPDX-License-Identifier:[ \t]*\(?([\w.+() -]*[\w.+])"
+#: What is not part of a word, within a line.
+_GAP = r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]*"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying)([.-][\w.-]+)?$"
 
 
+def licence_texts() -> dict[str, str]:
+    """Full texts by licence.
+
+    Those of AGPL-3.0, CC-BY-4.0 and CC-BY-NC-4.0 are put together from the
+    sibling licences they share nearly all their words with.
+    """
+    folder = resources.files(__package__) / "licence_texts"
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in folder.iterdir() if f.name.endswith(".txt")}
+    texts["AGPL-3.0"] = (texts["GPL-3.0"].replace("GNU GENERAL PUBLIC", "GNU AFFERO GENERAL PUBLIC")
+                         .replace("GNU General Public", "GNU Affero General Public"))
+    shared = [p for p in texts["CC-BY-SA-4.0"].split("\n\n")
+              if not any(only in p for only in ("BY-SA", "b. ShareAlike", "License You apply"))]
+    texts["CC-BY-4.0"] = "\n\n".join(shared).replace("Attribution-ShareAlike", "Attribution").replace("Attribution and ShareAlike", "Attribution")
+    texts["CC-BY-NC-4.0"] = texts["CC-BY-4.0"].replace("Attribution 4.0", "Attribution-NonCommercial 4.0") + (
+        " NonCommercial means not primarily intended for or directed towards commercial advantage or monetary compensation."
+        " for NonCommercial purposes only; and for NonCommercial purposes only.")
+    return texts
+
+
+def known_notices() -> list[tuple[int, str, str]]:
+    """``(rank, license, text)`` of everything files are compared with; the lowest rank found in a file decides."""
+    ranked = [licence_texts(), HEADERS, NOTICES, OPENINGS, TITLES]
+    return [(min(rank, 2), name, text) for rank, texts in enumerate(ranked) for name, text in texts.items()]
+
+
 def _passages(text: Column) -> Column:
-    """The parts of a text that are compared: its lines and its sentences, which may run over lines."""
-    return F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, r"[.;:!?]\s")))
+    """The parts of a text that are compared, in lower case and without lines that only name the holder of the copyright.
+
+    These are the whole text; blocks between empty lines or up to the end of a
+    comment; paragraphs between lines without words; lines; and sentences,
+    which may run over lines.
+    """
+    lowered = F.concat(F.lit("\n"), F.translate(text, ascii_uppercase, ascii_lowercase))
+    plain = F.regexp_replace(lowered, rf"\n{_GAP}(?:copyright (?:\(c\)|©|\d|the |<)|\(c\) |© |all rights reserved)[^\n]*", "\n*")
+    parted = F.regexp_replace(plain, r"(\n[ \t]*(?:#|//|\*|;|--|%)[^\n]*|\*/|-->)(?=\n[ \t]*[^\s#/*;%-])", "$1\n")
+    return F.array_distinct(F.concat(
+        F.array(plain), F.split(parted, r"\n[ \t\r]*(?=\n|\z)"), F.split(plain, rf"\n{_GAP}(?=\n|\z)"),
+        F.split(plain, "\n"), F.split(plain, r"[.;:!?]\s")))
 
 
 def _telling(weights: list[Row], least: float) -> list[str]:
@@ -57,23 +133,26 @@ def _telling(weights: list[Row], least: float) -> list[str]:
     return sorted(telling)
 
 
-def scan_notices(files: DataFrame, notices: dict[str, str] = NOTICES, least: float = 0.8,
+def scan_notices(files: DataFrame, notices: list[tuple[int, str, str]] | None = None, least: float = 0.8,
                  key: str = "path", text: str = "text") -> DataFrame:
     """``(key, license, similarity)``: the best notice of each file that has one of at least ``least``.
 
-    Word weights come from the number of files with each word, over all files.
-    Ties go to the first licence by name.  Texts are read whole; NULL has no lines.
+    An SPDX tag comes first, then full licence texts, standard headers and short
+    notices (``known_notices``).  Word weights come from the number of files with
+    each word, over all files.  Ties go to the first licence by name.  Texts are
+    read whole; NULL has no lines.
     """
     spark = files.sparkSession
-    uses = (spark.createDataFrame([(i, *n) for i, n in enumerate(notices.items())], "notice int, license string, said string")
-            .select("notice", "license", F.explode(words(F.col("said"))).alias("term"))
-            .groupBy("notice", "license", "term").agg(F.count("*").alias("uses")))
+    notices = known_notices() if notices is None else notices
+    uses = (spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, rank int, license string, said string")
+            .select("notice", "rank", "license", F.explode(words(F.col("said"))).alias("term"))
+            .groupBy("notice", "rank", "license", "term").agg(F.count("*").alias("uses")))
     n_files = files.count()
     having = cut_lineage(files.select(F.explode(F.array_distinct(words(F.col(text)))).alias("term"))
                          .groupBy("term").agg(F.count("*").alias("files")), "words")
     # Above zero even for words that all files have: a notice may be in every file.
     idf = F.log((2.0 + n_files) / (1.0 + F.coalesce("files", F.lit(0))))
-    weights = cut_lineage(uses.join(having, "term", "left").select("notice", "license", "term", "uses", idf.alias("idf")), "notices")
+    weights = cut_lineage(uses.join(having, "term", "left").select(*uses.columns, idf.alias("idf")), "notices")
     telling = F.array(*map(F.lit, _telling(weights.collect(), least)))
 
     passages = (files.where(F.arrays_overlap(words(F.col(text)), telling))
@@ -86,12 +165,15 @@ def scan_notices(files: DataFrame, notices: dict[str, str] = NOTICES, least: flo
                .agg(F.sqrt(F.sum(F.pow("weight", F.lit(2)))).alias("length"), F.collect_list(F.struct("term", "weight")).alias("terms")))
     notice_lengths = weights.groupBy("notice").agg(F.sqrt(F.sum(F.pow(F.col("uses") * F.col("idf"), F.lit(2)))).alias("notice_length"))
     products = (lengths.select("file", "passage", "length", F.inline("terms")).join(F.broadcast(weights), "term")
-                .groupBy("file", "passage", "length", "notice", "license")
-                .agg(F.sum(F.col("weight") * F.col("uses") * F.col("idf")).alias("product"))
+                .groupBy("file", "passage", "length", "notice", "rank", "license")
+                .agg(F.sum(F.col("weight") * F.col("uses") * F.col("idf")).alias("product"), F.count("*").alias("common"))
                 .join(F.broadcast(notice_lengths), "notice"))
     likeness = F.least(F.col("product") / (F.col("length") * F.col("notice_length")), F.lit(1.0))
-    best = F.min(F.struct((-F.round(likeness, 9)).alias("order"), "license"))
-    found = products.where(likeness >= least).groupBy("file").agg(best.alias("best"))
+    # One word in common, such as a heading "License", names no licence.
+    alike = products.where((likeness >= least) & (F.col("common") > 1)).select("file", "rank", (-F.round(likeness, 9)).alias("order"), "license")
+    tag = F.regexp_replace(F.regexp_extract(F.col(text), SPDX_TAG, 1), "-(only|or-later)\\b", "")
+    tagged = files.select(F.col(key).alias("file"), F.lit(-1).alias("rank"), F.lit(-1.0).alias("order"), tag.alias("license")).where("license != ''")
+    found = alike.union(tagged).groupBy("file").agg(F.min(F.struct("rank", "order", "license")).alias("best"))
     # Written, as callers read the few files found more than once and the texts should be scanned only for this.
     return cut_lineage(found.select(F.col("file").alias(key), "best.license", (-F.col("best.order")).alias("similarity")), "licences")
 

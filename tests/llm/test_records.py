@@ -50,6 +50,21 @@ def test_licenses_come_from_notices_or_the_nearest_folder(spark):
     assert licenses.scan_notices(files.limit(0)).count() == 0
 
 
+def test_licence_texts_headers_and_tags(spark):
+    texts = licenses.licence_texts()
+    holder = "Copyright (c) 2020 Someone Else. All rights reserved.\n"
+    header = lambda text: "".join(f"# {line}\n" for line in (holder + text).split("\n")) + "import os\nprint(os.name)\n"
+    wrapped = licenses.HEADERS["MPL-2.0"].replace("Public License", "Public\nLicense").replace("with this", "with\nthis")
+    said = {f"{name}/LICENSE": (name, holder + text) for name, text in texts.items()} | {
+        f"{name}.py": (name, header(texts[name])) for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC")} | {
+        "mpl.py": ("MPL-2.0", header(wrapped)), "gpl.py": ("GPL-2.0", header(licenses.HEADERS["GPL-2.0"].replace("and/or", "and/or\n"))),
+        "title": ("MIT", "# MIT License\n"), "tag.c": ("MIT", "/* SPDX-License-Identifier: MIT */\nint x;"),
+        "later.c": ("GPL-3.0", "// SPDX-License-Identifier: GPL-3.0-or-later\n"), "heading": (None, "## License\n")}
+    rows = [(path, text) for path, (_, text) in said.items()] + [(f"x{i}", f"the rain in town {i} and a garden of light") for i in range(300)]
+    found = {r.path: r.license for r in licenses.scan_notices(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {path: name for path, (name, _) in said.items() if name}
+
+
 def test_common_words_do_not_hide_a_notice(spark):
     said = {"a": "Released under the MIT License in", "b": "Licensed under the Apache License, Version 2.0 in",
             "c": "A tool for gardens in towns. It is\nreleased under the MIT License. Ask in case of doubt."}
