@@ -8,7 +8,7 @@ compared from their roots down, and only ranges that differ are opened.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortrec.session import cut_lineage
@@ -41,10 +41,15 @@ def merkle_tree(records: DataFrame, file: str = "file", offset: str = "offset",
     return levels
 
 
+def _same(place: str) -> Column:
+    """Whether rows aliased ``a`` and ``b`` have the same file and place; records may lack either, so NULLs are equal."""
+    return F.col("a.file").eqNullSafe(F.col("b.file")) & F.col(f"a.{place}").eqNullSafe(F.col(f"b.{place}"))
+
+
 def _differing(ours: DataFrame, theirs: DataFrame, place: str) -> DataFrame:
-    ours = ours.select("file", place, F.col("digest").alias("expected"))
-    theirs = theirs.select("file", place, F.col("digest").alias("found"))
-    return ours.join(theirs, ["file", place], "full").where(~F.col("expected").eqNullSafe(F.col("found")))
+    both = ours.alias("a").join(theirs.alias("b"), _same(place), "full").where(~F.col("a.digest").eqNullSafe(F.col("b.digest")))
+    return both.select(*[F.coalesce(f"a.{c}", f"b.{c}").alias(c) for c in ("file", place)],
+                       F.col("a.digest").alias("expected"), F.col("b.digest").alias("found"))
 
 
 def damaged_records(original: list[DataFrame], replica: list[DataFrame]) -> DataFrame:
@@ -58,7 +63,8 @@ def damaged_records(original: list[DataFrame], replica: list[DataFrame]) -> Data
         place, span = ("range", FANOUT) if level else ("offset", RANGE)
         within = F.floor(F.col(place) / span).alias("parent")
         parents = suspects.select("file", F.col("range").alias("parent"))
-        opened = [tree[level].select("*", within).join(parents, ["file", "parent"], "left_semi") for tree in (original, replica)]
+        opened = [tree[level].select("*", within).alias("a").join(parents.alias("b"), _same("parent"), "left_semi")
+                  for tree in (original, replica)]
         found = _differing(*opened, place)
         suspects = found.select("file", place) if level else found
     damage = F.when(F.col("found").isNull(), "missing").when(F.col("expected").isNull(), "added").otherwise("changed")

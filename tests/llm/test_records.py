@@ -39,6 +39,14 @@ def test_fixity_finds_exactly_the_damage(spark):
     assert fixity.damaged_records(none, none).count() == 0
 
 
+def test_fixity_audits_records_without_a_file_or_offset(spark):
+    rows = [(None, 0, "a"), (None, 5, "b"), ("f", None, "c"), ("f", 0, "d"), (None, None, "e")]
+    replica = [(None, 0, "a"), (None, 5, "B"), ("f", None, "C"), ("f", 0, "d")]
+    trees = [fixity.merkle_tree(spark.createDataFrame(r, "file string, offset bigint, record string")) for r in (rows, replica)]
+    found = [(r.file, r.offset, r.damage) for r in fixity.damaged_records(*trees).collect()]
+    assert sorted(found, key=str) == [("f", None, "changed"), (None, 5, "changed"), (None, None, "missing")]
+
+
 def test_licenses_come_from_notices_or_the_nearest_folder(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/b/COPYING.txt", "x\nLicensed under the Apache License, Version 2.0"),
