@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortrec.llm import decontamination, mixing, simhash, token_files, toxicity
+from cohortrec.llm import bpe, decontamination, mixing, resampling, simhash, token_files, toxicity, whitening
 from cohortrec.session import scratch_path
 
 
@@ -51,3 +51,27 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix of sources weighted 1, 2, 3 in turn takes."""
     mixed = mixing.mix(_table(spark, root, "documents").select("doc_id", "source", "text"))
     return mixed.select("document.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as counts and digests."""
+    file = token_files.default_tokenizer()
+    encoded = _table(spark, root, "documents").select("doc_id", bpe.encode(F.col("text"), file).alias("ids"))
+    decoded = encoded.withColumn("decoded", bpe.decode(F.col("ids"), file))
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank among the quarter drawn by it."""
+    drawn = resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the leading principal components, scaled to unit variance, one row per component."""
+    found = whitening.whiten(_table(spark, root, "embeddings"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    return (found.select("vec_id", "n", "deviation", "identity_error", parts)
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained",
+                    "identity_error"))
