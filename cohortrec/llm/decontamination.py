@@ -23,6 +23,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: The entry after a document's last word; its position is the document's length.
 END = ""
 RAREST = 2
+DOC_HASHES = 1 << 20
 
 
 def words(text: Column) -> Column:
@@ -76,15 +77,17 @@ def occurrences(index: DataFrame, searched: DataFrame, slack: int = 0) -> DataFr
               .where(F.col("found") == F.when(F.col("size") == 1, 1).otherwise(3)).drop("found"))
     starts = cut_lineage(starts, "starts")
 
+    # The other terms are looked up only in documents that share a hash with one that still has a start.  There are
+    # at most DOC_HASHES hashes, however many documents, so the broadcast is bounded.
+    hashed = F.pmod(F.xxhash64("doc"), F.lit(DOC_HASHES)).alias("hash")
+    inside = index.where(F.col("term") != END).join(F.broadcast(starts.select(hashed).distinct()), hashed == F.col("hash"), "left_semi")
     wanted = (starts.join(places.where(F.col("rank") > RAREST).select("phrase", "place", "term"), "phrase")
               .select("*", shifts.alias("shift"))
               .withColumn("position", F.col("start") + F.col("place") + F.col("shift")))
-    inside = index.join(starts.select("doc").distinct(), "doc", "left_semi")
-    rest = (wanted.join(inside, ["doc", "position", "term"]).groupBy("doc", "phrase", "start")
-            .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("found")))
-    complete = F.bit_count(F.coalesce("found", F.lit(0))) == F.greatest(F.col("size") - RAREST, F.lit(0))
-    return (starts.join(rest, ["doc", "phrase", "start"], "left").where(complete)
-            .select("doc", "phrase", "start", "size"))
+    complete = F.bit_count(F.bit_or(F.expr("shiftleft(1L, place)"))) == F.first("size") - RAREST
+    rest = (wanted.join(inside.withColumnRenamed("doc", "holder"), ["position", "term"]).where("doc <=> holder")
+            .groupBy("doc", "phrase", "start", "size").agg(complete.alias("complete")).where("complete").drop("complete"))
+    return starts.where(F.col("size") <= RAREST).select("doc", "phrase", "start", "size").union(rest)
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = 10, key: str = "doc_id", text: str = "text",
@@ -104,16 +107,18 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 10, key: str =
     before = F.coalesce(F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     covered = F.greatest(end - F.greatest(before, F.col("start")), F.lit(0))
     hits = (found.select("doc", "start", "size").distinct().select("doc", covered.alias("covered"))
-            .groupBy("doc").agg(F.sum("covered").alias("n_hit")))
-    named = (found.select("doc", "phrase").distinct().join(searched.select("phrase", "item"), "phrase")
-             .select("doc", "item").distinct().groupBy("doc").agg(F.array_sort(F.collect_list("item")).alias("items")))
+            .groupBy("doc").agg(F.sum("covered").alias("covered")))
+    named = found.select("doc", "phrase").distinct().join(searched.select("phrase", "item"), "phrase")
+    marks = (hits.select("doc", "covered", F.lit(None).alias("item")).union(named.select("doc", F.lit(0), "item"))
+             .groupBy(F.col("doc").alias("holder"))
+             .agg(F.sum("covered").alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items")))
     lengths = index.where(F.col("term") == END).select("doc", F.col("position").cast("bigint").alias("n_words"))
-    return (lengths.join(hits.join(named, "doc"), "doc", "left")
+    return (lengths.join(marks, F.expr("doc <=> holder"), "left")
             .select(F.col("doc").alias(key), "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", **names) -> DataFrame:
-    """``docs`` without those that hold a benchmark phrase."""
-    hit = contamination(docs, items, key=key, **names).where("n_hit > 0").select(key)
-    return docs.join(hit, key, "left_anti").select(docs.columns)
+    """``docs`` without those that hold a benchmark phrase; rows that share a key, NULL included, stay or go together."""
+    hit = contamination(docs, items, key=key, **names).where("n_hit > 0").select(F.col(key).alias("hit_key")).distinct()
+    return docs.join(hit, docs[key].eqNullSafe(hit["hit_key"]), "left_anti")
