@@ -18,6 +18,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,10 +28,15 @@ from cohortrec.llm.tokens import JOINED_SPACE
 SHORT = 256
 #: Characters of a text that are split into words at a time.
 BLOCK = 1 << 20
-#: Array cells that are merged at a time.
-CELLS = 1 << 21
+#: Words that are looked up, and array cells that are merged, at a time.
+WORDS = 1 << 17
+CELLS = 1 << 19
 #: A new piece always begins at a lone space before a word.
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
+#: Byte-level pieces: English endings, letters, digits or other signs with one space before them, and white space.
+PIECE = regex.compile(r"'(?:[sdmt]|ll|re|ve)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Words of scripts whose characters are the same in every Unicode version that the libraries follow.
+SETTLED = re.compile("[\0-\u052F]*")
 NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -48,7 +54,7 @@ class BytePairCodec:
     file says.  Ids of short words are kept, at most about ``most_words`` of them.
     """
 
-    def __init__(self, tokenizer_file: str, most_words: int = 500_000):
+    def __init__(self, tokenizer_file: str, most_words: int = 250_000):
         from tokenizers.pre_tokenizers import ByteLevel
 
         with open(tokenizer_file, encoding="utf-8") as file:
@@ -152,10 +158,12 @@ class BytePairCodec:
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         """Ids of new words.  Those that begin with a lone space are cut into pieces in one go."""
         joined = [w for w in words if w[0] == " " and not w[1:2].isspace() and len(w) > 1]
-        single = list(words.difference(joined))
-        pieces = [piece for stretch in ["".join(joined), *single] for piece, _ in self.split(stretch)]
-        order = joined + single
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))  # a character for each byte
+        settled = list(filter(SETTLED.fullmatch, joined))
+        order = settled + list(words.difference(settled))
+        lengths = [len(piece.encode()) for piece in PIECE.findall("".join(settled))]
+        for word in order[len(settled):]:
+            lengths += [len(piece) for piece, _ in self.split(word)]  # a character for each byte
+        lengths = np.array(lengths, np.int64)
         ids, counts = self._merge("".join(order).encode(), lengths)
         word_ends = np.cumsum([len(w.encode()) for w in order])
         ends = 4 * np.cumsum(counts)[np.searchsorted(np.cumsum(lengths), word_ends)]
@@ -196,7 +204,7 @@ class BytePairCodec:
                 for words in [[stretch]] if n % 2 else self._words(stretch):
                     waiting.append((number, words))
                     size += len(words)
-                    if size > BLOCK:
+                    if size > WORDS:
                         self._encode_words(waiting, ids)
                         waiting, size = [], 0
         self._encode_words(waiting, ids)
