@@ -30,10 +30,11 @@ def merkle_tree(records: DataFrame, file: str = "file", offset: str = "offset",
     """The tree's levels as written tables: records ``(file, offset, digest)`` first, then ranges, the roots last.
 
     ``records`` has one row for each record; one without content (NULL) hashes like an
-    empty one.
+    empty one.  Records that share a file and offset are one leaf, whose digest lists theirs.
     """
-    leaves = records.select(F.col(file).alias("file"), F.col(offset).cast("bigint").alias("offset"),
+    hashed = records.select(F.col(file).alias("file"), F.col(offset).cast("bigint").alias("offset"),
                             F.sha2(F.coalesce(F.col(record).cast("binary"), F.lit(b"")), 256).alias("digest"))
+    leaves = hashed.groupBy("file", "offset").agg(F.array_join(F.array_sort(F.collect_list("digest")), ",").alias("digest"))
     levels = [cut_lineage(leaves, "records")]
     levels.append(cut_lineage(_digest(levels[0], "offset", RANGE), "ranges"))
     for _ in range(LEVELS - 1):
@@ -53,7 +54,7 @@ def _differing(ours: DataFrame, theirs: DataFrame, place: str) -> DataFrame:
 
 
 def damaged_records(original: list[DataFrame], replica: list[DataFrame]) -> DataFrame:
-    """``(file, offset, damage, expected, found)`` for each record that differs between two trees.
+    """``(file, offset, damage, expected, found)`` for each place whose records differ between two trees.
 
     ``damage`` is ``changed``, ``missing`` (only in the original) or ``added``.
     Equal replicas, and empty ones, give no rows.

@@ -47,6 +47,13 @@ def test_fixity_audits_records_without_a_file_or_offset(spark):
     assert sorted(found, key=str) == [("f", None, "changed"), (None, 5, "changed"), (None, None, "missing")]
 
 
+def test_fixity_of_records_that_share_a_place(spark):
+    rows = [("f", 0, "a"), ("f", 0, "b"), ("f", 9, "c"), ("f", 20, "d"), ("f", 20, "d")]
+    replica = [("f", 0, "b"), ("f", 0, "a"), ("f", 9, "C"), ("f", 20, "d")]
+    trees = [fixity.merkle_tree(spark.createDataFrame(r, "file string, offset bigint, record string")) for r in (rows, replica)]
+    assert sorted((r.offset, r.damage) for r in fixity.damaged_records(*trees).collect()) == [(9, "changed"), (20, "changed")]
+
+
 def test_licenses_come_from_notices_or_the_nearest_folder(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/b/COPYING.txt", "x\nLicensed under the Apache License, Version 2.0"),
