@@ -6,7 +6,7 @@ therefore does not matter, and adding or removing one updates a fingerprint
 without the rest of the text.
 
 A vector has two parts.  Eight 64-bit digest lanes, summed modulo 2**64, decide
-equality.  ``LANES`` 16-bit lanes, summed modulo 2**16, count the paragraph's
+equality.  ``LANES`` 32-bit lanes, summed modulo 2**32, count the paragraph's
 short byte runs with a hashed sign each; the angle between two such sums
 estimates how much text two documents share.
 """
@@ -43,16 +43,16 @@ def vector(text: str | None) -> tuple[np.ndarray, np.ndarray]:
         mixed = (runs ^ (runs >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
         mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
         counts += np.bincount((mixed >> np.uint64(55)).astype(np.int64), minlength=2 * LANES)
-    return exact, (counts[:LANES] - counts[LANES:]).astype(np.int64).astype("<u2")
+    return exact, (counts[:LANES] - counts[LANES:]).astype(np.int64).astype("<u4")
 
 
 def pack(exact: np.ndarray, lanes: np.ndarray) -> str:
-    return base64.b64encode(exact.astype("<u8").tobytes() + lanes.astype("<u2").tobytes()).decode()
+    return base64.b64encode(exact.astype("<u8").tobytes() + lanes.astype("<u4").tobytes()).decode()
 
 
 def unpack(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     raw = base64.b64decode(fingerprint)
-    return np.frombuffer(raw[: 8 * EXACT], "<u8"), np.frombuffer(raw[8 * EXACT:], "<u2")
+    return np.frombuffer(raw[: 8 * EXACT], "<u8"), np.frombuffer(raw[8 * EXACT:], "<u4")
 
 
 def fingerprint_text(text: str | None) -> str:
@@ -78,7 +78,7 @@ def likeness(a: str, b: str) -> float:
     """
     if a == b:
         return 1.0
-    x, y = (unpack(f)[1].view("<i2").astype(np.float64) for f in (a, b))
+    x, y = (unpack(f)[1].view("<i4").astype(np.float64) for f in (a, b))
     both = x @ x + y @ y
     return float(np.clip(2 * (x @ y) / both, 0, 1)) if both else 0.0
 

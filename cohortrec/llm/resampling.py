@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortrec.llm.order import global_rank
 from cohortrec.session import cut_lineage
 
 BUCKETS = 10_000
@@ -155,21 +156,6 @@ def noise(key: Column, seed: int) -> Column:
     return F.floor(-SCALE * F.log(-F.log(uniform)))
 
 
-def global_rank(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """``rows`` with their place in ``order`` as ``rank``, from 1: sorted ranges, each starting where the one before ends."""
-    row = F.monotonically_increasing_id()
-    placed = cut_lineage(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row", row), "ranked")
-    placed = placed.withColumn("range", F.shiftright("row", 33))
-    sizes = placed.groupBy("range").count().orderBy("range").collect()  # one row per task of the sort
-    starts, before = [], 0
-    for size in sizes:
-        starts.append((size["range"], before - (size["range"] << 33) + 1))
-        before += size["count"]
-    starts = rows.sparkSession.createDataFrame(starts, "range bigint, shift bigint")
-    return (placed.join(F.broadcast(starts), "range").withColumn("rank", F.col("row") + F.col("shift"))
-            .drop("range", "row", "shift"))
-
-
 def resample(docs: DataFrame, target: DataFrame, percent: int = 25, least_words: int = 20, seed: int = 7,
              key: str = "doc_id", text: str = "text", target_text: str = "text", buckets: int = BUCKETS) -> DataFrame:
     """``(key, n_words, n_features, weight, score, rank)`` for every row of ``docs``.
@@ -181,7 +167,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, least_words:
     """
     gains = bucket_gains(docs, target, text, target_text, buckets)
     weighed = docs.select(F.col(key).alias("key"), weigh(F.col(text), gains).alias("found")).select("key", "found.*")
-    scored = weighed.withColumn("score", F.col("weight") + noise(F.col("key"), seed))
+    # Written, as ranking reads it twice: to choose the ranges and to sort them.
+    scored = cut_lineage(weighed.withColumn("score", F.col("weight") + noise(F.col("key"), seed)), "scored")
     able = F.col("n_words") >= least_words
     ranked = global_rank(scored, [F.when(able, F.col("score")).desc_nulls_last(), F.col("key").asc()])
     drawn = ranked.where(able).count() * percent // 100

@@ -131,7 +131,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id",
                          shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component: the one with the smallest key."""
-    found = near_duplicates(docs, text, key, shingle_words, max_bits)
-    first = found.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return docs.join(first, key, "left_semi").dropDuplicates([key]).select(docs.columns)
+    """``docs`` with one document of each near-duplicate component: the one with the smallest key, a NULL key first.
+
+    Keys may be NULL or repeated: rows with one key but different texts are documents of their own.
+    """
+    # The text's digest tells such rows apart; rows that are equal in both are copies.
+    row_key = F.struct(F.col(key), F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)))
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), row_key.alias("key"))
+    found = near_duplicates(rows, "text", "key", shingle_words, max_bits)
+    first = found.where(F.col("key") == F.col("component_id")).select("key").distinct()
+    return rows.select("row", "key").join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortrec.llm import components, decontamination, fingerprints, mixing, rans, simhash, token_files, toxicity
+from cohortrec.llm import components, decontamination, fingerprints, mixing, order, rans, simhash, token_files, toxicity
 
 SCHEMA = "doc_id bigint, text string, source string, size string, component_id string, document string"
 
@@ -91,6 +91,35 @@ def test_contamination_equals_scanning(spark, docs):
     assert decontamination.contamination(docs, bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_missing_and_repeated_keys_when_dropping(spark):
+    passage = "river stone light the of garden and x1 never seen"
+    rows = [(None, "only one of its kind"), (None, passage), (7, "first text here today"), (7, "quite another text stands there now"),
+            (8, None), (9, "first text here today"), (9, "first text here today")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted(rows[:5], key=str)
+    bench = spark.createDataFrame([(1, passage)], "item_id bigint, text string")
+    assert sorted(map(tuple, decontamination.drop_contaminated(docs, bench).collect()), key=str) == sorted(rows[2:], key=str)
+    hits = decontamination.contamination(docs, bench).where("n_hit > 0").select("doc_id", "n_words", "n_hit").collect()
+    assert sorted(map(tuple, hits)) == [(None, 5, 10), (None, 10, 10)]  # rows that share a key share their hits
+
+
+def test_next_texts(spark):
+    rows = [(i * i, None if i == 3 else f"text {i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    down = sorted(((i, t or "") for i, t in rows), reverse=True)
+    expected = [(i, t, after[1]) for (i, t), after in zip(down, down[1:] + down[:1])]
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (1, 8):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            assert sorted(map(tuple, order.with_next_text(docs).collect()), reverse=True) == expected
+            assert order.with_next_text(docs.limit(0)).collect() == []
+            assert [tuple(r) for r in order.with_next_text(docs.limit(1)).collect()] == [(0, "text 0", "text 0")]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+
+
 def test_proximity_allows_misplaced_words(spark):
     docs = spark.createDataFrame([(1, "alpha big beta gamma"), (2, "alpha one two three four beta gamma")], "doc_id bigint, text string")
     searched = decontamination.phrases(spark.createDataFrame([(1, "alpha beta gamma")], "item_id bigint, text string"))
@@ -157,6 +186,12 @@ def test_fingerprints_ignore_order_and_follow_edits(spark, docs):
     assert got == {i: mark(t) for i, t in enumerate(texts())} and got[40] == got[41]
 
 
+def test_likeness_of_long_repetitive_texts():
+    for text in ("a" * 100_000, "the same line again\n" * 100_000):
+        cut = text[: len(text) * 2 // 3] + "some other words"
+        assert fingerprints.likeness(fingerprints.fingerprint_text(text), fingerprints.fingerprint_text(cut)) > 0.6
+
+
 def test_toxicity_learns_unseen_forms(spark):
     # Made-up labels: toxic texts hold a word that begins with "grunk".
     rng = random.Random(1)
