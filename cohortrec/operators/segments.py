@@ -48,17 +48,22 @@ def _below_number(col: F.Column, cutoff: str) -> F.Column:
         (F.length(digits) < len(bound)) | ((F.length(digits) == len(bound)) & (digits < F.lit(bound))))
 
 
+#: Ways to hold a segment id against the cutoff.
+COMPARISONS = {"text": _below_text, "lexical": _below_text, "number": _below_number, "numeric": _below_number}
+
+
 def kept_segments(user_segments: DataFrame, cutoff: str = "2000", compare: str = "text") -> DataFrame:
     """Segment ids to process: every segment tied for largest is dropped, then the cutoff applies.
 
-    The largest size is a scalar subquery, evaluated once and inlined as a
+    ``compare`` is one of ``COMPARISONS``.  The largest size is a scalar subquery, evaluated once and inlined as a
     literal; the table of sizes has one row per segment.
     """
+    if compare not in COMPARISONS:
+        raise ValueError(f"compare must be one of {sorted(COMPARISONS)}, not {compare!r}")
     sizes = segment_sizes(user_segments)
     largest = sizes.select(F.max("user_count")).scalar()
-    below = _below_text if compare == "text" else _below_number
     return sizes.where(
-        (F.col("user_count") < largest) & F.col("segment_id").isNotNull() & below(F.col("segment_id"), cutoff)
+        (F.col("user_count") < largest) & F.col("segment_id").isNotNull() & COMPARISONS[compare](F.col("segment_id"), cutoff)
     ).select("segment_id")
 
 

@@ -107,6 +107,18 @@ def segment_membership_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return seg.segment_membership_conflicts(_t(spark, root, "user_segments"))
 
 
+def rolling_active_users(spark: SparkSession, root: str, summaries_path: str | None = None) -> DataFrame:
+    """Each segment's estimated active users by day, week and four weeks, from one stored summary per segment and day.
+
+    Summaries go to ``summaries_path``, or a fresh folder under the session's checkpoint folder.
+    """
+    from cohortrec.operators import activity
+    from cohortrec.session import scratch_path
+    path = summaries_path or scratch_path(spark, "daily-summaries")
+    activity.store_daily_summaries(_member_usage(spark, root), path)
+    return activity.rolling_active_users(activity.read_daily_summaries(spark, path))
+
+
 # -- ratings and anchors ---------------------------------------------------------
 
 def category_affinity(spark: SparkSession, root: str) -> DataFrame:
@@ -301,6 +313,50 @@ def als_holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
     return holdout_evaluation(_selected_ratings(spark, root), DEFAULT)
 
 
+def segment_model_tuning(spark: SparkSession, root: str, vectors_path: str | None = None) -> DataFrame:
+    """Held-out error of nine model settings per segment; vectors fitted with the best go to ``vectors_path``.
+
+    Without a path, a fresh folder under the session's checkpoint folder is taken and logged.
+    """
+    import logging
+
+    from cohortrec.operators.tuning import fit_chosen, tune
+    from cohortrec.session import cut_lineage, scratch_path
+    ratings = cut_lineage(_selected_ratings(spark, root), "ratings")
+    tuned = cut_lineage(tune(ratings, DEFAULT), "tuned")
+    path = vectors_path or scratch_path(spark, "tuned-vectors")
+    fit_chosen(ratings, tuned, DEFAULT).write.parquet(path)
+    logging.getLogger(__name__).info("tuned vectors written to %s", path)
+    return tuned
+
+
+def segment_similarity_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Overlap of the item neighbours of freshly fitted models with those of the published vectors."""
+    from cohortrec.functions.vectors import usable_vector
+    from cohortrec.operators.drift import neighbour_drift
+    from cohortrec.operators.factorization import factor_table, fit_factors
+    fitted = factor_table(fit_factors(_selected_ratings(spark, root), DEFAULT), "item", "item_id")
+    published = _t(spark, root, "prior_item_factors").where(usable_vector("features", DEFAULT.rank))
+    moved = neighbour_drift(published, fitted, 20, DEFAULT.rank, DEFAULT.pair_block_rows)
+    kept = seg.kept_segments(_t(spark, root, "user_segments"), DEFAULT.segment_cutoff)
+    return kept.join(moved, "segment_id", "left").na.fill(0, ["shared_items", "old_only_items", "new_only_items"]).select(
+        "segment_id", "shared_items", F.col("old_only_items").alias("published_only_items"),
+        F.col("new_only_items").alias("fitted_only_items"), "mean_overlap")
+
+
+def complete_item_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The published item vectors, and derived ones for rated items that lack one."""
+    from cohortrec.operators.completion import complete_item_vectors as complete
+    return complete(_ratings(spark, root), _t(spark, root, "prior_item_factors"), _t(spark, root, "prior_user_factors"),
+                    DEFAULT.rank, DEFAULT.reg_param)
+
+
+def recommendation_backtest(spark: SparkSession, root: str, cut: str = "202510") -> DataFrame:
+    """Items first used from the month ``cut`` on that lists made before it had named, against lists of popular items."""
+    from cohortrec.plans.backtest import backtest
+    return backtest(read_tables(spark, root, with_factors=False), cut, DEFAULT)
+
+
 # -- published runs --------------------------------------------------------------------
 
 def _today() -> dt.date:
@@ -324,6 +380,18 @@ def daily_recommendation_run_distinct_items(spark: SparkSession, root: str) -> D
     return daily_recommendation_run(spark, root, distinct_items=True)
 
 
+def every_member_run(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """Publish a list for every member: similar items where the anchor has or gets a vector, else the most used ones."""
+    from cohortrec.plans.publish import publish_run
+    from cohortrec.session import scratch_path
+    base = scratch_path(spark, "every-member-run")
+    published = publish_run(spark, read_tables(spark, root), f"{base}/published", f"{base}/audit", run_date or _today(), DEFAULT,
+                            every_member=True)
+    source = F.when(F.col("similarity").isNull(), "popular").otherwise("similar")
+    return published.select("segment_id", "user_id", "rank", source.alias("source"), "anchor_item_id", "item_id", "similarity",
+                            "grade_label")
+
+
 def write_recommendation_files(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """Publish the published-vector lists as TSV folders and read them back."""
     from cohortrec.session import scratch_path
