@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +24,35 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint root for one run's written tables."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+#: Paths handed out inside each open :func:`temporary_tables` block.
+_temporary: list[list[str]] = []
+
+
+def scratch_path(spark: SparkSession, name: str, keep: bool = False) -> str:
+    """A fresh folder under the checkpoint root for one run's written tables.
+
+    Inside :func:`temporary_tables` it is deleted when the block ends, unless it is to ``keep``.
+    """
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    if _temporary and not keep:
+        _temporary[-1].append(path)
+    return path
+
+
+def remove_tables(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Delete written tables; ``paths`` come from :func:`scratch_path` in the same run."""
+    for path in map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, paths):
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that the block wrote to cut lineage once it has written its result elsewhere."""
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        remove_tables(spark, _temporary.pop())
 
 
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
