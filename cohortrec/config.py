@@ -30,7 +30,7 @@ class RecommendConfig:
     pair_block_rows: int = 256
     # Cells, of the 128 in each segment, that an approximate recommendation looks into;
     # many, as a list of k takes a large share of the items that one grade label may see.
-    probed_cells: int = 64
+    probed_cells: int = 80
     # Published files: at least this many per segment, and about this many rows per file.
     min_files_per_segment: int = 1
     rows_per_file: int = 1_000_000

@@ -5,9 +5,8 @@ centres.  Every item lives in the cell of the centre with the highest cosine, an
 an item's neighbours are looked for in the ``probes`` cells nearest to it.  Each
 candidate's cosine is then computed exactly, so only recall is traded.
 
-An item is compared with about ``probes / CELLS`` of its segment.  Segments too
-small to give every cell ``CELL_ITEMS`` items have fewer cells, so that the same
-probes cover more of them, up to all.  As centres are items, cells
+An item is compared with about ``probes / CELLS`` of its segment, whatever the
+segment's size.  As centres are items, cells
 follow the data, also where all vectors lean one way.  Cells are paired with the
 same tiling as exact similarity, so a crowded one never lands whole in one task.
 """
@@ -21,15 +20,12 @@ from cohortrec.functions.vectors import dot
 from cohortrec.operators.pairs import tiled_pairs
 
 CELLS = 128
-CELL_ITEMS = 16
 
 
 def cell_centres(vectors: DataFrame, cells: int = CELLS, seed: int = 7) -> DataFrame:
     """(segment_id, cell, b, nb): the sampled items of each segment and their vectors."""
     w = Window.partitionBy("segment_id").orderBy(F.xxhash64("item_id", F.lit(seed)), "item_id")
-    filled = vectors.groupBy("segment_id").agg(F.ceil(F.count(F.lit(1)) / CELL_ITEMS).alias("_filled"))
     return (vectors.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= cells)
-            .join(filled, "segment_id").where(F.col("_n") <= F.col("_filled"))
             .select("segment_id", F.col("item_id").alias("cell"), F.col("v").alias("b"), F.col("norm").alias("nb")))
 
 

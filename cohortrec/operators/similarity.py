@@ -85,7 +85,7 @@ def anchor_similar_items(anchors: DataFrame, vectors: DataFrame, k: int = 150, d
         "segment_id", "user_id", "anchor_item_id", "item_id", "similarity", F.col("rank").cast("int"))
 
 
-def approx_item_neighbours(vectors: DataFrame, n: int = 20, dim: int = 10, probes: int = 32,
+def approx_item_neighbours(vectors: DataFrame, n: int = 20, dim: int = 10, probes: int = 40,
                            block_rows: int = 256, seed: int = 7) -> DataFrame:
     """Top ``n`` neighbours per item among those in its ``probes`` nearest cells, with exact cosines."""
     from cohortrec.operators.approx import cell_centres, nearest_cells
