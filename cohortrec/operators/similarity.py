@@ -59,15 +59,15 @@ def anchor_similarity(anchor_items: DataFrame, vectors: DataFrame, dim: int = 10
             .where(F.col("similarity") > 0))
 
 
-def top_neighbours(similarity: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` most similar other items of each item (similarity desc, id asc).
+def top_neighbours(similarity: DataFrame, n: int = 20, *extra: str) -> DataFrame:
+    """The ``n`` most similar other items of each item (similarity desc, id asc), with the columns ``extra``.
 
     A ``row_number <= n`` filter plans as a partial window-group limit before
     the shuffle, so each task forwards at most ``n`` rows per item.
     """
     w = Window.partitionBy("segment_id", "item_id").orderBy(F.desc("similarity"), F.asc("other_item_id"))
     return (similarity.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-            .select("segment_id", "item_id", "rank", "other_item_id", "similarity"))
+            .select("segment_id", "item_id", "rank", "other_item_id", "similarity", *extra))
 
 
 def anchor_similar_items(anchors: DataFrame, vectors: DataFrame, k: int = 150, dim: int = 10,

@@ -20,7 +20,7 @@ from cohortrec.operators import ratings as rt
 from cohortrec.operators import segments as seg
 from cohortrec.operators import similarity as sim
 from cohortrec.plans import recommend as rec
-from cohortrec.sources.tables import read_table, read_tables
+from cohortrec.sources.tables import Tables, read_table, read_tables
 from cohortrec.sources.usage import ingest_usage, quarantine_usage
 
 
@@ -107,6 +107,22 @@ def segment_membership_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return seg.segment_membership_conflicts(_t(spark, root, "user_segments"))
 
 
+def build_user_segments(spark: SparkSession, root: str, snapshot_root: str | None = None, run_date=None) -> DataFrame:
+    """Group users by the categories they use; the memberships are written as CSV, as the daily job reads them.
+
+    They go to ``snapshot_root``, or a fresh folder under the session's checkpoint folder.
+    """
+    from cohortrec.operators import clustering
+    from cohortrec.session import scratch_path
+    from cohortrec.sources.csv_snapshot import read_csv_table
+    from cohortrec.sources.usage import type_usage
+    profiles = clustering.user_profiles(type_usage(_t(spark, root, "usage_log")), _t(spark, root, "item_groups"),
+                                        _t(spark, root, "group_catalog"))
+    path = clustering.write_segments(clustering.build_user_segments(profiles), snapshot_root or scratch_path(spark, "snapshot"),
+                                     run_date or _today())
+    return read_csv_table(spark, path, "user_segments").select("user_id", "segment_id")
+
+
 def rolling_active_users(spark: SparkSession, root: str, summaries_path: str | None = None) -> DataFrame:
     """Each segment's estimated active users by day, week and four weeks, from one stored summary per segment and day.
 
@@ -167,6 +183,12 @@ def item_neighbours_top_n(spark: SparkSession, root: str, n: int = 20) -> DataFr
     return sim.top_neighbours(item_similarity(spark, root), n)
 
 
+def co_used_items(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The items that share most of their users with each item of a segment."""
+    from cohortrec.operators.cousage import co_used_items as co_used
+    return co_used(_member_usage(spark, root), n, DEFAULT.pair_block_rows)
+
+
 def anchor_similar_items(spark: SparkSession, root: str) -> DataFrame:
     anchors = anc.recent_anchor(_member_usage(spark, root), DEFAULT.qualify_threshold, anc.LATEST)
     return sim.anchor_similar_items(anchors, _prior_vectors(spark, root), DEFAULT.k, DEFAULT.rank,
@@ -419,20 +441,36 @@ def run_audit_log(spark: SparkSession, root: str, run_date=None) -> DataFrame:
 LISTS_CHANGED_SINCE = dt.datetime(2025, 12, 31, tzinfo=dt.timezone.utc)
 
 
+def _before(t: Tables, since: dt.datetime) -> Tables:
+    """The tables without usage logged and exclusions listed from ``since`` on."""
+    return replace(t, usage_log=t.usage_log.where(F.col("logged_at") < F.lit(since)),
+                   exclusions=t.exclusions.where(F.col("listed_at") < F.lit(since)))
+
+
 def published_list_changes(spark: SparkSession, root: str, since: dt.datetime = LISTS_CHANGED_SINCE) -> DataFrame:
     """Publish the lists as of ``since`` and those of all usage, and return what changed between the two."""
     from cohortrec.plans.publish import publish_run
     from cohortrec.plans.serving import list_changes
     from cohortrec.session import scratch_path
     t, base = read_tables(spark, root), scratch_path(spark, "two-days")
-    past = replace(t, usage_log=t.usage_log.where(F.col("logged_at") < F.lit(since)),
-                   exclusions=t.exclusions.where(F.col("listed_at") < F.lit(since)))
-    day = since.date()
+    past, day = _before(t, since), since.date()
     old, new = (publish_run(spark, tables, f"{base}/published", f"{base}/audit", date, DEFAULT)
                 for tables, date in ((past, day - dt.timedelta(days=1)), (t, day)))
     return list_changes(old, new)
 
 
+def refresh_changed_lists(spark: SparkSession, root: str, since: dt.datetime = LISTS_CHANGED_SINCE) -> DataFrame:
+    """Publish the lists as of ``since``, then bring them up to date, working out again only those whose inputs changed."""
+    from cohortrec.plans.publish import publish_run
+    from cohortrec.plans.refresh import refresh_lists, store_inputs
+    from cohortrec.session import scratch_path
+    t, base, day = read_tables(spark, root), scratch_path(spark, "refreshed"), since.date()
+    past, yesterday = _before(t, since), day - dt.timedelta(days=1)
+    publish_run(spark, past, f"{base}/published", f"{base}/audit", yesterday, DEFAULT)
+    store_inputs(rec.prepare(past, DEFAULT), _prior_vectors(spark, root), past.exclusions, f"{base}/inputs", yesterday)
+    return refresh_lists(spark, t, f"{base}/published", f"{base}/inputs", yesterday, day, DEFAULT)
+
+
 def fallback_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Most-used items for the members that the published-vector job leaves without a list."""
     from cohortrec.plans.serving import fallback_lists
