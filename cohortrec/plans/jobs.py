@@ -212,11 +212,11 @@ def apply_exclusions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_k_recommendations(spark: SparkSession, root: str, k: int = 150) -> DataFrame:
-    return rk.top_k(apply_exclusions(spark, root), k)
+    return rec.recommend_with_published_factors(read_tables(spark, root), replace(DEFAULT, k=k))
 
 
 def top_k_distinct_items(spark: SparkSession, root: str, k: int = 150) -> DataFrame:
-    return rk.top_k(apply_exclusions(spark, root), k, distinct_items=True)
+    return rec.recommend_with_published_factors(read_tables(spark, root), replace(DEFAULT, k=k), distinct_items=True)
 
 
 def recommend_with_published_factors(spark: SparkSession, root: str) -> DataFrame:
@@ -287,17 +287,29 @@ def recommendation_coverage(spark: SparkSession, root: str) -> DataFrame:
     return report(p, recs, DEFAULT.k)
 
 
+def _candidate_counts(spark: SparkSession, root: str):
+    """The prepared run, its vectors, and per member how many candidates there are and which ones exclusions remove."""
+    from cohortrec.plans.run_reports import candidate_counts, removals
+    from cohortrec.session import cut_lineage
+    t, vectors = read_tables(spark, root), _prior_vectors(spark, root)
+    p = rec.prepare(t, DEFAULT)
+    anchored = cut_lineage(p.anchored, "anchored")
+    pool = rec.candidate_pool(anchored, vectors, p.eligible, DEFAULT)
+    group_rows = cut_lineage(pool.groupBy(*rec.KEY, "group_id").agg(F.count(F.lit(1)).alias("n")), "group-rows")
+    removed = removals(anchored, group_rows, t.exclusions)
+    return p, vectors, candidate_counts(anchored, group_rows, removed), removed
+
+
 def users_without_recommendations(spark: SparkSession, root: str) -> DataFrame:
     from cohortrec.plans.run_reports import users_without_recommendations as report
-    t, p, vectors, recs = _published_run(spark, root)
-    return report(p, vectors, _candidates(p, vectors), recs, t.exclusions)
+    p, vectors, counts, _ = _candidate_counts(spark, root)
+    return report(p, vectors, counts)
 
 
 def exclusion_impact(spark: SparkSession, root: str) -> DataFrame:
     from cohortrec.plans.run_reports import exclusion_impact as report
-    t = read_tables(spark, root)
-    p = rec.prepare(t, DEFAULT)
-    return report(_candidates(p, _prior_vectors(spark, root)), t.exclusions)
+    _, _, counts, removed = _candidate_counts(spark, root)
+    return report(counts, removed)
 
 
 def already_used_recommendations(spark: SparkSession, root: str) -> DataFrame:

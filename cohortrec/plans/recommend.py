@@ -135,7 +135,8 @@ def bounded_top_k(anchored: DataFrame, pool: DataFrame, exclusions: DataFrame, e
     A member's exclusions remove at most as many rows as ``eligible`` holds for
     the excluded groups and the member's label.  That bounds how far into the
     key's list the member can need to look, and the largest bound how far any
-    list is ranked, without forming the pool first.  The lists of keys shared by
+    list is ranked, without forming the pool first.  Of each list only what its
+    own members can need is passed on.  The lists of keys shared by
     many members are copied, one copy per ``members_per_copy``, so that no
     anchor's members meet in one task.
     """
@@ -144,9 +145,11 @@ def bounded_top_k(anchored: DataFrame, pool: DataFrame, exclusions: DataFrame, e
     removable = (anchored.join(excl, "user_id").join(rows_of, ["grade_label", "group_id"])
                  .groupBy("segment_id", "user_id").agg(F.sum("n").alias("n_removable")))
     furthest = k + (removable.agg(F.max("n_removable")).first()[0] or 0)
-    copies = anchored.groupBy(*KEY).agg(F.ceil(F.count(F.lit(1)) / members_per_copy).alias("copies"))
+    lists = anchored.join(removable, ["segment_id", "user_id"], "left").groupBy(*KEY).agg(
+        F.ceil(F.count(F.lit(1)) / members_per_copy).alias("copies"),
+        (k + F.coalesce(F.max("n_removable"), F.lit(0))).alias("depth"))
     copy = F.pmod(F.xxhash64("user_id"), F.col("copies")).alias("copy")
-    need = _prefix_blocks(anchored.join(copies, KEY).select(*anchored.columns, copy), removable, k)
+    need = _prefix_blocks(anchored.join(lists, KEY).select(*anchored.columns, copy), removable, k)
     order = [F.desc("similarity"), F.asc("item_id")]
     if distinct_items:
         units = pool.groupBy(*KEY, "item_id").agg(F.max("similarity").alias("similarity"),
@@ -154,7 +157,8 @@ def bounded_top_k(anchored: DataFrame, pool: DataFrame, exclusions: DataFrame, e
     else:
         units, order = pool, [*order, F.asc("group_id")]
     blocks = (_positions(units, order, furthest).withColumn("blk", F.floor((F.col("pos") - 1) / k).cast("int"))
-              .join(copies, KEY).withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1))).drop("copies"))
+              .join(lists, KEY).where(F.col("pos") <= F.col("depth"))
+              .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("copies") - 1))).drop("copies", "depth"))
     rows = need.join(blocks, [*KEY, "blk", "copy"])
     if distinct_items:
         # An item goes only when all its groups are excluded.

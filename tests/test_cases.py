@@ -12,6 +12,7 @@ from cohortrec.operators import ratings as rt
 from cohortrec.operators import segments as seg
 from cohortrec.operators import similarity as sim
 from cohortrec.plans import recommend as rec
+from cohortrec.plans import run_reports
 from cohortrec.sources.usage import ingest_usage, quarantine_usage
 
 TS = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -128,6 +129,25 @@ def test_candidates_exclusions_and_ranks(spark, exclusions, k, distinct, expecte
         assert [r.rank for r in got] == list(range(1, len(expected) + 1))
 
 
+def test_a_member_who_excludes_nearly_everything(spark):
+    anchored = spark.createDataFrame([("s", user, anchor, 1) for user, anchor in [(1, 100), (2, 100), (3, 200)]],
+                                     "segment_id string, user_id bigint, anchor_item_id bigint, grade_label int")
+    pool = spark.createDataFrame([("s", anchor, 1, i, i, 1 - i / 100) for anchor in (100, 200) for i in range(50)],
+                                 "segment_id string, anchor_item_id bigint, grade_label int, item_id bigint, group_id bigint, "
+                                 "similarity double")
+    eligible = pool.select("item_id", "group_id", "grade_label").distinct()
+    excl = spark.createDataFrame([(1, i) for i in range(49)] + [(3, 0)], "user_id bigint, group_id bigint")
+    got = {}
+    for r in rec.bounded_top_k(anchored, pool, excl, eligible, k=2).collect():
+        got.setdefault(r.user_id, {})[r.rank] = r.item_id
+    assert got == {1: {1: 49}, 2: {1: 0, 2: 1}, 3: {1: 1, 2: 2}}
+    group_rows = pool.groupBy(*rec.KEY, "group_id").agg(F.count(F.lit(1)).alias("n"))
+    removed = run_reports.removals(anchored, group_rows, excl)
+    counts = run_reports.candidate_counts(anchored, group_rows, removed)
+    assert sorted((r.user_id, r.candidates, r.removed) for r in counts.collect()) == [(1, 50, 49), (2, 50, 0), (3, 50, 1)]
+    assert run_reports.exclusion_impact(counts, removed).collect() == [("s", 150, 50, 3, 0, 49)]
+
+
 def test_segment_selection(spark):
     rows = [(1, "1000"), (2, "1000"), (3, "1000"), (4, "1400"), (5, "1400"), (6, "1400"),
             (7, "1100"), (7, "1100"), (8, "1100"), (9, "300"), (10, "10000"), (11, "2000"), (12, None),
