@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortrec.operators.similarity import item_similarity, item_vectors, top_neighbours
+from cohortrec.operators.similarity import item_vectors, nearest_items
 
 ITEM = ["segment_id", "item_id"]
 
 
-def neighbour_drift(old: DataFrame, new: DataFrame, n: int = 20, dim: int = 10, block_rows: int = 256) -> DataFrame:
+def neighbour_drift(old: DataFrame, new: DataFrame, n: int = 20, dim: int = 10) -> DataFrame:
     """``(segment_id, shared_items, old_only_items, new_only_items, mean_overlap)`` of two sets of item vectors.
 
     Both inputs are ``(segment_id, item_id, features)``, one row per item.  An
@@ -22,8 +22,8 @@ def neighbour_drift(old: DataFrame, new: DataFrame, n: int = 20, dim: int = 10,
     shared = found.where("in_old = 1 AND in_new = 1").select(*ITEM)
 
     def lists(vectors: DataFrame, name: str) -> DataFrame:
-        near = item_similarity(item_vectors(vectors.join(shared, ITEM, "left_semi"), dim), dim, block_rows)
-        return top_neighbours(near, n).groupBy(*ITEM).agg(F.collect_set("other_item_id").alias(name))
+        near = nearest_items(item_vectors(vectors.join(shared, ITEM, "left_semi"), dim), n, dim)
+        return near.groupBy(*ITEM).agg(F.collect_set("other_item_id").alias(name))
 
     both = (shared.join(lists(old, "a"), ITEM, "left").join(lists(new, "b"), ITEM, "left")
             .select("segment_id", *[F.coalesce(c, F.array().cast("array<bigint>")).alias(c) for c in "ab"]))
