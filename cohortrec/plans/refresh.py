@@ -91,7 +91,8 @@ def refresh_lists(spark: SparkSession, t: Tables, out_root: str, inputs_root: st
 
     # One row per segment: segments whose last list went must end up empty.
     segments = [r[0] for r in old.select("segment_id").distinct().collect()]
-    write_recommendations(lists, out_root, run_date, config.min_files_per_segment, config.rows_per_file, segments)
+    write_recommendations(lists, out_root, run_date, config.min_files_per_segment, config.rows_per_file, segments,
+                          stored=True)
     inputs.write.mode("overwrite").parquet(_inputs_path(inputs_root, run_date))
     return lists.select(*MEMBER, "rank", "anchor_item_id", "item_id", "similarity", "grade_label", "changed")
 
