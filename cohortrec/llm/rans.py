@@ -20,6 +20,8 @@ BLOCK = 512 * LANES
 SCALE = 20
 LOW = np.uint64(1 << 31)
 WORD = np.uint64(32)
+#: Ids up to this one are counted in a table of all ids, larger ones by sorting.
+DIRECT = 1 << 22
 
 
 class Segment(NamedTuple):
@@ -34,9 +36,19 @@ class Segment(NamedTuple):
     block_crc32: list[int]
 
 
-def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids in order, the place of each id among them, and their counts."""
+    if not len(ids) or ids.max() > DIRECT:
+        return np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    places = np.zeros(len(counts), np.int64)
+    places[symbols] = np.arange(len(symbols))
+    return symbols, places[ids], counts[symbols]
+
+
+def frequency_table(symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids and their frequencies, each at least 1, scaled to sum to ``2**SCALE``."""
-    symbols, counts = np.unique(ids, return_counts=True)
     if len(symbols) > 1 << (SCALE - 1):
         raise ValueError(f"{len(symbols)} different ids do not fit a table of {1 << SCALE}")
     spare = (1 << SCALE) - len(symbols)
@@ -49,11 +61,12 @@ def frequency_table(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def encode(ids: np.ndarray) -> Segment:
     """Code token ids (unsigned 32-bit); an empty array gives a segment without blocks."""
     ids = np.ascontiguousarray(ids, "<u4")
-    symbols, frequencies = frequency_table(ids)
+    symbols, places, counts = _distinct(ids)
+    symbols, frequencies = frequency_table(symbols, counts)
     blocks = -(-len(ids) // BLOCK)
     crcs = [zlib.crc32(ids[b * BLOCK: (b + 1) * BLOCK].tobytes()) for b in range(blocks)]
     ranks = np.zeros(blocks * BLOCK, np.int64)
-    ranks[: len(ids)] = np.searchsorted(symbols, ids)
+    ranks[: len(ids)] = places
     steps = BLOCK // LANES
     lanes = ranks.reshape(blocks, steps, LANES)
     frequency = frequencies.astype(np.uint64)

@@ -55,8 +55,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = N
             return pa.RecordBatch.from_pylist([row], arrow_schema)
 
         for batch in batches:
-            for k, t in zip(batch.column(0), batch.column(1)):
-                texts.append(encoder(t.as_py()) + end)
+            for k, ids in zip(batch.column(0), encoder.each(batch.column(1))):
+                texts.append(ids + end)
                 keys.append(k.as_py())
                 size += len(texts[-1]) // 4
                 if size >= SEGMENT_TOKENS:

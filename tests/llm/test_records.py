@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +104,22 @@ def test_ids_by_piece_equal_whole_texts(encoder):
         assert encoder(text) == encoder._whole([text])[0]
 
 
+def test_neighbouring_texts_share_their_words(encoder):
+    rng = random.Random(4)
+    signs = ["word", "Up", " ", " ", "\n", ".", ",", "'s", "$$", "é", "e\u0301", "\u3000", "\t", "7", "\0", "<|endoftext|>", "</s>"]
+    texts = [None, "", " ", *("".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(3000))]
+    whole = encoder._whole([t or "" for t in texts])
+    assert list(encoder.each(pa.array(texts, pa.string()))) == whole
+    assert list(encoder.each(pa.array(texts, pa.large_string())[5:])) == whole[5:]
+    assert list(encoder.each(pa.array([], pa.string()))) == []
+    small = TextEncoder(default_tokenizer(), most_pieces=20)
+    assert list(small.each(pa.array([" one. one, one!\nOne"]))) == encoder._whole([" one. one, one!\nOne"])
+    assert " one" in small.known and " one." not in small.known
+    for n in range(40):  # common words stay known while others come and go
+        small(f" one x{n}")
+    assert " one" in small.known | small.before and " x0" not in small.known | small.before
+
+
 def test_edited_counts_equal_counting_again(encoder):
     rng = random.Random(5)
     for _ in range(150):
