@@ -13,7 +13,7 @@ from cohortrec.operators import segments as seg
 from cohortrec.operators import similarity as sim
 from cohortrec.plans import recommend as rec
 from cohortrec.plans import run_reports
-from cohortrec.sources.usage import ingest_usage, quarantine_usage
+from cohortrec.sources.usage import ingest_usage, quarantine_usage, type_usage
 
 TS = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -79,6 +79,18 @@ def test_anchor_policies(spark):
     assert first == {1: 1, 2: 2, 3: 2, 4: 1, 5: 1}
 
 
+def test_users_meet_their_segments_with_one_row_each(spark):
+    usage = type_usage(usage_rows(spark, [(1, 1, 9, "202501", "80"), (2, 1, 5, "202502", "60"), (3, 1, 4, None, "90"),
+                                          (4, 2, 7, None, None), (5, 3, 8, "202501", "70")]))
+    members = spark.createDataFrame([("a", 1), ("b", 1), ("a", 2), ("a", 4)], "segment_id string, user_id bigint")
+    for policy, item in ((anc.LATEST, 5), (anc.QUALIFIED_FIRST, 9)):
+        found = anc.anchors_of_members(usage, members, 70.0, policy)
+        assert sorted((r.segment_id, r.user_id, r.item_id) for r in found.collect()) == [("a", 1, item), ("a", 2, 7), ("b", 1, item)]
+        assert sorted(found.collect()) == sorted(anc.recent_anchor(usage.join(members, "user_id"), 70.0, policy).collect())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")  # the join is above the choice
+
+
 def _vectors(spark, vecs, segment="s"):
     df = spark.createDataFrame([(segment, i, [float(x) for x in v] if v is not None else None)
                                 for i, v in vecs.items()],
