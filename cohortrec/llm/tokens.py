@@ -18,7 +18,7 @@ JOINED_SPACE = re.compile(r"\s \s")
 _SPACES = "[\t-\r\x1c- \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 ANY_JOINED_SPACE = f"{_SPACES} {_SPACES}"
 #: Bytes of text whose pieces are looked up together.
-TOGETHER = 1 << 23
+TOGETHER = 1 << 22
 #: How byte-level vocabularies write a space.
 SPACE = "\u0120"
 
@@ -37,7 +37,7 @@ class TextEncoder:
     off unless ``TOKENIZERS_PARALLELISM`` says otherwise.
     """
 
-    def __init__(self, tokenizer_file: str, most_pieces: int = 1_400_000):
+    def __init__(self, tokenizer_file: str, most_pieces: int = 800_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
