@@ -10,7 +10,7 @@ from cohortrec.config import RecommendConfig
 from cohortrec.operators import ranking as rk
 from cohortrec.operators import segments as seg
 from cohortrec.operators import similarity as sim
-from cohortrec.operators.pairs import tiled_pairs
+from cohortrec.operators.pairs import _blocks, tiled_pairs
 from cohortrec.plans import jobs
 from cohortrec.plans import recommend as rec
 from cohortrec.sources.tables import read_tables
@@ -27,6 +27,11 @@ def test_tiled_pairs_equal_plain_join(spark, block_rows):
     assert got == want
 
 
+def test_no_row_is_copied_to_more_tiles_as_groups_grow(spark):
+    sizes = spark.createDataFrame([(1,), (256,), (257,), (8192,), (1_000_000,)], "n bigint")
+    assert [r.b for r in sizes.select(_blocks(F.col("n"), 256).alias("b")).collect()] == [1, 1, 2, 32, 32]
+
+
 @pytest.mark.parametrize("k, distinct", [(1, False), (4, False), (4, True), (30, True)])
 def test_bounded_top_k_equals_full_lists(spark, k, distinct):
     t = read_tables(spark, tables_dir("sf0.01"))
